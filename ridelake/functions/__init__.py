@@ -2,7 +2,7 @@
 
 from ridelake.functions.columns import lenient_cast, optional_column
 from ridelake.functions.joins import checked_broadcast
-from ridelake.functions.numeric import pct, ratio, round_half_away
+from ridelake.functions.numeric import mean_minutes, pct, ratio, round_half_away, sum_minutes
 from ridelake.functions.temporal import (
     epoch_seconds,
     hour_of,
@@ -20,7 +20,9 @@ __all__ = [
     "hour_start",
     "iso_weekday",
     "lenient_cast",
+    "mean_minutes",
     "minutes_between",
+    "sum_minutes",
     "month_start",
     "optional_column",
     "pct",

@@ -28,3 +28,17 @@ def ratio(num: Column, den: Column) -> Column:
 def pct(num: Column, den: Column) -> Column:
     """100 * num / den, null on a zero or null denominator."""
     return F.lit(100.0) * ratio(num, den)
+
+
+def sum_minutes(minutes: Column) -> Column:
+    """Sum of a minutes column whose values are whole seconds / 60.
+
+    Summed as whole seconds, the total is exact, so it does not depend on the
+    order in which partial sums of a distributed aggregation are combined.
+    """
+    return F.sum(F.rint(minutes * F.lit(60.0))) / F.lit(60.0)
+
+
+def mean_minutes(minutes: Column) -> Column:
+    """Mean of a whole-second minutes column, exact before the final division."""
+    return F.try_divide(F.sum(F.rint(minutes * F.lit(60.0))), F.count(minutes) * F.lit(60.0))

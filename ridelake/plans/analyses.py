@@ -16,11 +16,13 @@ from ridelake.functions import (
     hour_of,
     hour_start,
     iso_weekday,
+    mean_minutes,
     month_start,
     pct,
     pickup_date,
     ratio,
     round_half_away as R,
+    sum_minutes,
 )
 from ridelake.operators.zones import zone_names
 from ridelake.schema import AIRPORTS, AnomalyParams
@@ -46,10 +48,10 @@ def _overview_aggs() -> list[Column]:
         F.count("*").alias("trips"),
         F.sum("total").alias("_revenue"),
         F.avg("trip_miles").alias("_avg_miles"),
-        F.avg("duration_min").alias("_avg_min"),
+        mean_minutes(F.col("duration_min")).alias("_avg_min"),
         F.percentile(F.col("duration_min"), [0.5, 0.9]).alias("_q"),
         F.sum("trip_miles").alias("_miles"),
-        F.sum("duration_min").alias("_minutes"),
+        sum_minutes(F.col("duration_min")).alias("_minutes"),
         F.size(F.collect_set(pickup_date(F.col("pickup_at")))).cast("bigint").alias("days"),
         F.sum(F.when(tip_base, F.col("tip"))).alias("_tips"),
         F.sum(F.when(tip_base, F.col("fare"))).alias("_tip_fares"),
@@ -178,7 +180,7 @@ def od_pairs(trips: DataFrame, zones: DataFrame, top: int = 20) -> DataFrame:
             F.percentile(F.col("duration_min"), 0.5).alias("_median"),
             F.avg("trip_miles").alias("_avg_miles"),
             F.sum("trip_miles").alias("_miles"),
-            F.sum("duration_min").alias("_minutes"),
+            sum_minutes(F.col("duration_min")).alias("_minutes"),
             F.avg("total").alias("_avg_total"),
         )
     )
@@ -271,7 +273,7 @@ def airports(trips: DataFrame, airports: dict[str, int] = AIRPORTS) -> DataFrame
         .agg(
             F.count("*").alias("trips"),
             R(F.avg("total"), 2).alias("avg_total"),
-            R(F.avg("duration_min"), 1).alias("avg_min"),
+            R(mean_minutes(F.col("duration_min")), 1).alias("avg_min"),
         )
     )
 
@@ -286,8 +288,8 @@ def speed_by_hour(trips: DataFrame) -> DataFrame:
         trips.filter((F.col("trip_miles") > F.lit(0.0)) & (F.col("duration_min") >= F.lit(1.0)))
         .groupBy(hour_of(F.col("pickup_at")).alias("hour"), day_type(F.col("pickup_at")).alias("day_type"))
         .agg(
-            R(ratio(F.sum("trip_miles"), F.sum("duration_min") / F.lit(60.0)), 2).alias("mph"),
-            R(F.avg("duration_min"), 1).alias("avg_min"),
+            R(ratio(F.sum("trip_miles"), sum_minutes(F.col("duration_min")) / F.lit(60.0)), 2).alias("mph"),
+            R(mean_minutes(F.col("duration_min")), 1).alias("avg_min"),
         )
     )
 
@@ -309,10 +311,10 @@ def economics(trips: DataFrame) -> DataFrame:
         F.count("*").alias("trips"),
         R(F.avg("fare"), 2).alias("avg_fare"),
         R(ratio(F.sum("fare"), F.sum("trip_miles")), 2).alias("fare_per_mile"),
-        R(ratio(F.sum("fare"), F.sum("duration_min")), 2).alias("fare_per_min"),
+        R(ratio(F.sum("fare"), sum_minutes(F.col("duration_min"))), 2).alias("fare_per_min"),
         R(pct(F.sum(F.when(tip_base, F.col("tip"))), F.sum(F.when(tip_base, F.col("fare")))), 1).alias("tip_pct"),
         R(pct(F.sum("driver_pay"), F.sum("fare")), 1).alias("driver_pay_pct"),
-        R(F.avg("wait_min"), 1).alias("avg_wait_min"),
+        R(mean_minutes(F.col("wait_min")), 1).alias("avg_wait_min"),
         R(F.percentile(F.col("wait_min"), 0.9), 1).alias("p90_wait_min"),
         R(F.lit(100.0) * F.avg((F.col("cbd_fee") > F.lit(0.0)).cast("int")), 1).alias("cbd_fee_pct"),
         R(F.lit(100.0) * F.avg(F.col("shared").cast("int")), 2).alias("shared_pct"),
