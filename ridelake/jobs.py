@@ -126,3 +126,157 @@ def raw_relation(spark: SparkSession, root: str) -> DataFrame:
 
 def rejects_by_rule(spark: SparkSession, root: str) -> DataFrame:
     return T.rejects_by_rule(landed(spark, root))
+
+
+# ---------------------------------------------------------------- evidence
+
+from ridelake.plans import evidence as E  # noqa: E402
+from ridelake.schema import EvidenceParams  # noqa: E402
+
+
+def _evidence(spark: SparkSession, root: str, params: EvidenceParams = EvidenceParams(), whole_span: bool = False):
+    params = E.validated(params)
+    data = landed(spark, root)
+    zones = zones_from_lookup(data.zone_lookup)
+    trips = T.raw_relation(data)
+    months = None if whole_span else E.window_months(params)
+    return E.EvidenceInputs.build(trips, zones, T.expected_manifest(data), months=months), params
+
+
+def import_manifest(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.import_manifest(*_evidence(spark, root, params))
+
+
+def coverage_observed(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.coverage_observed(*_evidence(spark, root, params))
+
+
+def zone_band_evidence(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.zone_band_evidence(*_evidence(spark, root, params))
+
+
+def coverage(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.coverage(*_evidence(spark, root, params))
+
+
+def readiness(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.readiness(*_evidence(spark, root, params))
+
+
+def quality_flags(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.quality_flags(*_evidence(spark, root, params))
+
+
+def monthly(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.monthly(*_evidence(spark, root, params))
+
+
+def candidates(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.candidates(*_evidence(spark, root, params))
+
+
+def opportunities(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.opportunities(*_evidence(spark, root, params))
+
+
+def declines(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.declines(*_evidence(spark, root, params))
+
+
+def brief_facts(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.brief_facts(*_evidence(spark, root, params))
+
+
+def latest_month_kpis(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.latest_month_kpis(*_evidence(spark, root, params))
+
+
+def evidence_by_borough(spark, root, params: EvidenceParams = EvidenceParams()):
+    return E.evidence_by_borough(*_evidence(spark, root, params))
+
+
+def evidence_report(spark, root, params: EvidenceParams = EvidenceParams()):
+    inputs, params = _evidence(spark, root, params)
+    return E.evidence_report(inputs.persist(), params)
+
+
+def readiness_by_window(spark, root, params: EvidenceParams = EvidenceParams()):
+    inputs, params = _evidence(spark, root, params, whole_span=True)
+    return E.readiness_by_window(inputs.persist(), params)
+
+
+def catalog(spark, root):
+    return E.catalog(T.expected_manifest(landed(spark, root)))
+
+
+# ---------------------------------------------------------------- charts, benchmarks, ad hoc
+
+from ridelake.plans import adhoc as Q  # noqa: E402
+from ridelake.plans import bench as B  # noqa: E402
+from ridelake.plans import charts as C  # noqa: E402
+
+
+def hourly_company_share(spark, root):
+    return C.hourly_company_share(_trips_and_zones(spark, root)[0])
+
+
+def cbd_fee_daily(spark, root):
+    return C.cbd_fee_daily(_trips_and_zones(spark, root)[0])
+
+
+def cross_borough_commute(spark, root):
+    return C.cross_borough_commute(*_trips_and_zones(spark, root))
+
+
+def daily_pivot(spark, root, scope: Scope = Scope()):
+    return C.daily_pivot(daily(spark, root, scope))
+
+
+def daily_total_ma7(spark, root, scope: Scope = Scope()):
+    return C.daily_total_ma7(daily(spark, root, scope))
+
+
+def bench_filtered_count(spark, root):
+    return B.filtered_count(_trips_and_zones(spark, root)[0])
+
+
+def bench_hourly(spark, root):
+    return B.hourly(_trips_and_zones(spark, root)[0])
+
+
+def bench_zone_day(spark, root):
+    return B.zone_day(_trips_and_zones(spark, root)[0])
+
+
+def bench_quantiles(spark, root):
+    return B.duration_quantiles(_trips_and_zones(spark, root)[0])
+
+
+def bench_od_distinct(spark, root):
+    return B.od_distinct(_trips_and_zones(spark, root)[0])
+
+
+def approx_duration_quantiles(spark, root):
+    return B.approx_duration_quantiles(_trips_and_zones(spark, root)[0])
+
+
+def approx_od_distinct(spark, root):
+    return B.approx_od_distinct(_trips_and_zones(spark, root)[0])
+
+
+def approx_wait_quantiles(spark, root, scope: Scope = Scope()):
+    return B.approx_wait_quantiles(_trips_and_zones(spark, root, scope)[0])
+
+
+# An example question: how trips split by service and company.
+EXAMPLE_SQL = """
+SELECT t.service, t.company, count(*) AS trips, round(avg(t.total), 2) AS avg_total
+FROM trips t JOIN zones z ON t.pu_location_id = z.location_id
+GROUP BY t.service, t.company ORDER BY trips DESC
+"""
+
+
+def adhoc_sql(spark, root, sql: str = EXAMPLE_SQL):
+    data = landed(spark, root)
+    zones = zones_from_lookup(data.zone_lookup)
+    return Q.adhoc_sql(spark, sql, T.raw_relation(data), zones, T.expected_manifest(data))

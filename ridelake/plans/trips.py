@@ -79,3 +79,33 @@ def rejects_by_rule(data: LandedData, rules: CleaningRules = CleaningRules()) ->
 
 def empty_trips(spark) -> DataFrame:
     return spark.createDataFrame([], TRIPS)
+
+
+def landing_counts(data: LandedData, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Per landing of a known service: raw rows and rows cleaning keeps, in one
+    scan of the raw tables (partial aggregation per delivery before the shuffle)."""
+    from ridelake.operators.cleaning import is_trip
+
+    rows = normalised_rows(data, known_landings(data.landed_files))
+    return rows.groupBy("delivery_id").agg(
+        F.count("*").alias("raw_rows"), F.count_if(is_trip(rules)).alias("loaded_rows")
+    )
+
+
+def expected_manifest(data: LandedData, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The manifest a complete load of the current landings records: one row per
+    unit with its current landing and its raw and kept row counts. (The load
+    time is only known to an actual load and is null here.)"""
+    cur = current_landings(data.landed_files)
+    counts = landing_counts(data, rules)
+    return cur.join(counts, "delivery_id", "left").select(
+        "service",
+        F.col("file_month").alias("month"),
+        "chunk",
+        "file_name",
+        "delivery_id",
+        "file_bytes",
+        F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint").alias("raw_rows"),
+        F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("bigint").alias("loaded_rows"),
+        F.lit(None).cast("timestamp").alias("loaded_at"),
+    )
