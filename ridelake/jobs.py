@@ -280,3 +280,124 @@ def adhoc_sql(spark, root, sql: str = EXAMPLE_SQL):
     data = landed(spark, root)
     zones = zones_from_lookup(data.zone_lookup)
     return Q.adhoc_sql(spark, sql, T.raw_relation(data), zones, T.expected_manifest(data))
+
+
+# ---------------------------------------------------------------- loading
+
+from ridelake.schema import MANIFEST_COLUMNS  # noqa: E402
+from ridelake.session import new_work_folder  # noqa: E402
+from ridelake.store.ingest import IngestStopped, arrival_order, ingest_months as _ingest, landing_rows  # noqa: E402
+from ridelake.store.tripstore import TripStore  # noqa: E402
+
+
+def new_store(spark: SparkSession, purpose: str) -> TripStore:
+    """An empty store in a fresh folder below the session's shared folder."""
+    return TripStore(spark, new_work_folder(spark, purpose))
+
+
+def ingest_months(spark, root, store: TripStore | None = None):
+    """Load every landing into a trip table; one outcome row per landing."""
+    store = store or new_store(spark, "ingest")
+    return _ingest(store, landed(spark, root))
+
+
+def loaded_store(spark, root) -> TripStore:
+    store = new_store(spark, "table")
+    _ingest(store, landed(spark, root)).collect()
+    return store
+
+
+def normalised_trips(spark, root):
+    """The cleaned trip table, written partitioned by service and source month, read back."""
+    return loaded_store(spark, root).trips()
+
+
+def load_manifest(spark, root):
+    return loaded_store(spark, root).manifest().select(*MANIFEST_COLUMNS)
+
+
+def load_zones(spark, root):
+    store = new_store(spark, "zones")
+    return store.load_zones(landed(spark, root).zone_lookup)
+
+
+def replace_slice(spark, root, delivery_id: int | None = None):
+    """Load landing ``delivery_id`` again over a loaded table (default: the
+    smallest delivery of a unit landed more than once) and return its unit's rows."""
+    from pyspark.sql import functions as F
+
+    from ridelake.sources.landings import current_landings as cur
+
+    data = landed(spark, root)
+    store = loaded_store(spark, root)
+    order = arrival_order(data.landed_files)
+    if delivery_id is None:
+        multi = cur(data.landed_files).filter(F.col("landings") > 1).select("service", "file_month", "chunk").collect()
+        units = {(r["service"], r["file_month"], r["chunk"]) for r in multi}
+        ids = [x.delivery_id for x in order if (x.service, x.file_month, x.chunk) in units]
+        if not ids:
+            raise ValueError("no unit was landed more than once")
+        delivery_id = min(ids)
+    landing = next(x for x in order if x.delivery_id == delivery_id)
+    store.replace_unit(landing, landing_rows(data, landing))
+    return store.trips().filter(
+        (F.col("service") == landing.service) & (F.col("source_month") == F.lit(landing.file_month))
+    )
+
+
+def ingest_restart(spark, root, k: int | None = None):
+    """Stop an ingest after its k-th commit while the next load is being
+    written, run it again, and return the manifest."""
+    data = landed(spark, root)
+    store = new_store(spark, "restart")
+    k = len(arrival_order(data.landed_files)) // 2 if k is None else k
+    calls = {"n": 0}
+
+    def stop_after_k(_landing):
+        calls["n"] += 1
+        if calls["n"] > k:
+            raise IngestStopped(f"stopped after {k} commits")
+
+    try:
+        _ingest(store, data, before_commit=stop_after_k).collect()
+    except IngestStopped:
+        pass
+    _ingest(store, data).collect()
+    return store.manifest().select(*MANIFEST_COLUMNS)
+
+
+def import_throughput(spark, root):
+    from ridelake.plans.audit import import_throughput as throughput
+
+    return throughput(loaded_store(spark, root).manifest())
+
+
+def dataset_status(spark, root):
+    from ridelake.plans.audit import dataset_status as status
+
+    store = loaded_store(spark, root)
+    return status(store.trips(), store.zones(), store.manifest())
+
+
+def load_audit(spark, root):
+    from ridelake.plans.audit import load_audit as audit
+
+    data = landed(spark, root)
+    return audit(T.current_rows(data))
+
+
+def bench_raw_vs_table(spark, root):
+    data = landed(spark, root)
+    store = loaded_store(spark, root)
+    table = store.trips()
+    rows = table.count()
+    return B.raw_vs_table(spark, table, T.raw_relation(data), rows)
+
+
+def export_evidence_json(spark, root, folder: str | None = None, params: EvidenceParams = EvidenceParams()):
+    """Write the coverage, monthly, opportunities and declines sections as JSON
+    lines to ``folder`` (default: a fresh folder) and return the lines read back."""
+    inputs, params = _evidence(spark, root, params)
+    folder = folder or new_work_folder(spark, "evidence-json")
+    E.write_json_lines(E.sections(inputs.persist(), params), folder)
+    return E.read_json_lines(spark, folder)

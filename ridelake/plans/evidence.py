@@ -512,3 +512,13 @@ def evidence_report(inputs: EvidenceInputs, params: EvidenceParams) -> DataFrame
     )
     frames = {"scope": scope, **sections(inputs, params), "warnings": quality_flags(inputs, params)}
     return as_json_lines(frames)
+
+
+def write_json_lines(frames: dict[str, DataFrame], folder: str) -> None:
+    """Write each section's rows as JSON lines below ``folder/section=<name>/``."""
+    as_json_lines(frames).write.mode("errorifexists").partitionBy("section").text(folder)
+
+
+def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported lines: (section, row_json)."""
+    return spark.read.text(folder).select("section", F.col("value").alias("row_json"))
