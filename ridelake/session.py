@@ -20,6 +20,7 @@ def build_session(master: str | None = None, app_name: str = "ridelake", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "static",
     }
     defaults.update(conf)

@@ -138,62 +138,72 @@ class TripStore:
 
     # ------------------------------------------------------------ writes
 
-    def replace_units(self, landings: list[Landing], rows: DataFrame, rules: CleaningRules = CleaningRules()) -> list[dict]:
+    def replace_units(
+        self,
+        landings: list["Landing"],
+        rows: DataFrame,
+        rules: CleaningRules = CleaningRules(),
+        count_only: list["Landing"] = (),
+    ) -> tuple[list[dict], dict[int, tuple[int, int]]]:
         """Replace many units at once, one landing per unit: a single partitioned
         write of all their rows, then one manifest append that commits them all.
 
-        ``rows`` are the normalised rows of exactly these landings. The write is
-        rebalanced on the unit directory, so adaptive execution splits a hot
-        unit into several files instead of one straggling task.
+        ``rows`` are the normalised rows of ``landings`` and of ``count_only``
+        landings, whose raw and kept rows are counted in the same pass but not
+        written. The write is rebalanced on the unit directory, so adaptive
+        execution splits a hot unit into several files instead of one
+        straggling task. Returns the manifest records and (raw, kept) per
+        delivery_id of every landing.
         """
-        if not landings:
-            return []
+        every = list(landings) + list(count_only)
+        if not every:
+            return [], {}
         if len({(x.service, x.file_month, int(x.chunk)) for x in landings}) != len(landings):
             raise ValueError("one landing per unit")
         t0 = time.perf_counter()
-        ids = {int(x.delivery_id): uuid.uuid4().hex for x in landings}
         spark = self.spark
-        load_ids = spark.createDataFrame(list(ids.items()), "__did bigint, load_id string")
-        tagged = (
-            rows.join(F.broadcast(load_ids), rows["delivery_id"] == load_ids["__did"])
-            .drop("__did")
-            .withColumn("rule", reject_rule(rules))
-            .persist()
-        )
+        ids = {int(x.delivery_id): uuid.uuid4().hex for x in landings}
+        tagged = rows.withColumn("rule", reject_rule(rules)).persist()
         try:
-            unit_dir = ["service", "source_month", "load_id"]
-            (
-                tagged.filter(F.col("rule").isNull()).drop("rule")
-                .hint("rebalance", *unit_dir).sortWithinPartitions("pickup_at")
-                .write.mode("append").partitionBy(*unit_dir).parquet(self.trips_root)
-            )
-            (
-                tagged.filter(F.col("rule").isNotNull())
-                .hint("rebalance", *unit_dir)
-                .write.mode("append").partitionBy(*unit_dir).parquet(self.quarantine_root)
-            )
-            counts = {
-                r["load_id"]: (int(r["raw"]), int(r["kept"]))
-                for r in tagged.groupBy("load_id")
+            if ids:
+                load_ids = spark.createDataFrame(list(ids.items()), "__did bigint, load_id string")
+                written = tagged.join(F.broadcast(load_ids), tagged["delivery_id"] == load_ids["__did"]).drop("__did")
+                unit_dir = ["service", "source_month", "load_id"]
+                (
+                    written.filter(F.col("rule").isNull()).drop("rule")
+                    .hint("rebalance", *unit_dir).sortWithinPartitions("pickup_at")
+                    .write.mode("append").partitionBy(*unit_dir).parquet(self.trips_root)
+                )
+                (
+                    written.filter(F.col("rule").isNotNull())
+                    .hint("rebalance", *unit_dir)
+                    .write.mode("append").partitionBy(*unit_dir).parquet(self.quarantine_root)
+                )
+            found = {
+                r["delivery_id"]: (int(r["raw"]), int(r["kept"]))
+                for r in tagged.groupBy("delivery_id")
                 .agg(F.count("*").alias("raw"), F.count_if(F.col("rule").isNull()).alias("kept"))
                 .collect()
             }
         finally:
             tagged.unpersist()
+        counts = {int(x.delivery_id): found.get(int(x.delivery_id), (0, 0)) for x in every}
         seconds = float(time.perf_counter() - t0)
+        total_raw = max(sum(counts[i][0] for i in ids), 1)
         now = dt.datetime.now()
         records = []
         for x in landings:
-            load_id = ids[int(x.delivery_id)]
-            raw, kept = counts.get(load_id, (0, 0))
+            raw, kept = counts[int(x.delivery_id)]
             records.append({
                 "service": x.service, "month": x.file_month, "chunk": int(x.chunk), "file_name": x.file_name,
                 "delivery_id": int(x.delivery_id), "file_bytes": x.file_bytes, "raw_rows": raw, "loaded_rows": kept,
-                "seconds": seconds * (raw / max(sum(c[0] for c in counts.values()), 1)),
-                "load_id": load_id, "loaded_at": now,
+                # one job loaded all units: each gets its share of the time by rows
+                "seconds": seconds * raw / total_raw,
+                "load_id": ids[int(x.delivery_id)], "loaded_at": now,
             })
-        spark.createDataFrame(records, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return records
+        if records:
+            spark.createDataFrame(records, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        return records, counts
 
     def replace_unit(
         self,
