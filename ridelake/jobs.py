@@ -16,6 +16,16 @@ from ridelake.operators.zones import zones_from_lookup
 from ridelake.plans import analyses as A
 from ridelake.plans import trips as T
 from ridelake.sources.tables import LandedData
+from ridelake.plans import evidence as E
+from ridelake.schema import EvidenceParams
+from ridelake.plans import adhoc as Q
+from ridelake.plans import bench as B
+from ridelake.plans import charts as C
+from ridelake.schema import MANIFEST_COLUMNS
+from ridelake.session import new_work_folder
+from ridelake.store.ingest import IngestStopped, arrival_order, landing_rows
+from ridelake.store.ingest import ingest_months as _ingest
+from ridelake.store.tripstore import TripStore
 
 
 def landed(spark: SparkSession, root: str) -> LandedData:
@@ -130,8 +140,6 @@ def rejects_by_rule(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- evidence
 
-from ridelake.plans import evidence as E  # noqa: E402
-from ridelake.schema import EvidenceParams  # noqa: E402
 
 
 def _evidence(spark: SparkSession, root: str, params: EvidenceParams = EvidenceParams(), whole_span: bool = False):
@@ -211,9 +219,6 @@ def catalog(spark, root):
 
 # ---------------------------------------------------------------- charts, benchmarks, ad hoc
 
-from ridelake.plans import adhoc as Q  # noqa: E402
-from ridelake.plans import bench as B  # noqa: E402
-from ridelake.plans import charts as C  # noqa: E402
 
 
 def hourly_company_share(spark, root):
@@ -284,10 +289,6 @@ def adhoc_sql(spark, root, sql: str = EXAMPLE_SQL):
 
 # ---------------------------------------------------------------- loading
 
-from ridelake.schema import MANIFEST_COLUMNS  # noqa: E402
-from ridelake.session import new_work_folder  # noqa: E402
-from ridelake.store.ingest import IngestStopped, arrival_order, ingest_months as _ingest, landing_rows  # noqa: E402
-from ridelake.store.tripstore import TripStore  # noqa: E402
 
 
 def new_store(spark: SparkSession, purpose: str) -> TripStore:

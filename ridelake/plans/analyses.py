@@ -232,7 +232,10 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips between pickup and dropoff boroughs, known boroughs only."""
     pairs = pair_counts(trips)
     o, d = zone_names(zones, "o"), zone_names(zones, "d")
-    known = lambda c: F.col(c).isNotNull() & ~F.col(c).isin(*UNKNOWN_BOROUGHS)
+
+    def known(c: str):
+        return F.col(c).isNotNull() & ~F.col(c).isin(*UNKNOWN_BOROUGHS)
+
     return (
         pairs.join(o, pairs[PU] == o["o_id"])
         .join(d, pairs[DO] == d["d_id"])
