@@ -89,7 +89,7 @@ def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
-def _spanning(ids: np.ndarray, linked: np.ndarray) -> tuple[list[int], list[int]]:
+def spanning_links(ids: np.ndarray, linked: np.ndarray) -> tuple[list[int], list[int]]:
     """Links that connect what the matrix connects, one for each row but the first of a component."""
     a, b, left = [], [], np.ones(len(ids), dtype=bool)
     for k in range(len(ids)):
@@ -122,7 +122,7 @@ def _compared(percent: int) -> Callable[[pa.Table], pa.Table]:
             common += has @ has.T
         common = common.astype(np.int64)
         linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-        a, b = _spanning(ids, linked)
+        a, b = spanning_links(ids, linked)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run

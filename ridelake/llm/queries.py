@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.hmm import score_texts
 from ridelake.llm.language import fit_languages, identify_languages
 from ridelake.llm.minhash import near_duplicates
 from ridelake.llm.mixing import mix_sources
 from ridelake.llm.packing import pack_documents
+from ridelake.llm.pivots import near_vectors
+from ridelake.llm.rules import fit_quality, statistics
 from ridelake.llm.substrings import remove_repeats
 from ridelake.llm.urls import Rule, filter_urls
 
@@ -70,3 +73,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url may be crawled."""
     return filter_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under models learned from nine tenths of them."""
+    return score_texts(table(spark, folder, "documents"), in_fold(10))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of one label whose cosine is 0.93 or more."""
+    return near_vectors(table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four fifths of them."""
+    figures = statistics(F.col("text"))
+    docs = table(spark, folder, "documents").select("doc_id", in_fold(5).alias("held_out"), *(c.alias(x) for x, c in figures.items()))
+    docs = docs.checkpoint()
+    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    score = fit_quality(docs.where("not held_out").join(labels, "doc_id"), list(figures))
+    return docs.select("doc_id", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
