@@ -29,9 +29,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 50 words or more that occur earlier; those with nothing left go."""
-    done = remove_repeats(docs, length=50).where("n_removed = 0 or n_removed < n_words").select("doc_id", "text")
-    rest = docs.drop("text", "n_chars").join(done, "doc_id")
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    done = remove_repeats(docs, length=50).where("n_removed = 0 or n_removed < n_words")
+    return done.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words whose ids a task remembers.
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
 #: Pieces of one length are numbered in groups of about so many.
 GROUP_ROWS = 100_000
 #: Fillings that the search may choose in all its tries.

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ridelake.llm.words import hashed_words, mix, shingled
+from ridelake.llm.words import hashed_words, mix, runs_of
 
 SEED_WORDS = 6
 
@@ -26,13 +27,13 @@ _OCCURRENCES = "anchor long, extension long, id long, start int, windows int"
 
 def _extensions(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of one text: anchor hash, hash of the extension, first window and number of windows, by anchor."""
-    seeds = shingled(words, SEED_WORDS)
+    seeds = runs_of(words, SEED_WORDS)
     span = length - SEED_WORDS + 1
     chosen = np.lib.stride_tricks.sliding_window_view(seeds, span).argmin(axis=1) + np.arange(len(words) - length + 1)
     starts = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
     windows = np.diff(np.append(starts, len(chosen)))
     # The two runs of `length` words at the ends cover the extension, as it is shorter than both together.
-    runs = shingled(words, length)
+    runs = runs_of(words, length)
     extension = mix(runs[starts] + mix(runs[starts + windows - 1] + windows.astype(np.uint64)))
     return seeds[chosen[starts]], extension, starts, windows
 
@@ -75,11 +76,11 @@ def _windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = batch.column(2)
+            spans = batch["spans"]
             for block in hashed_words(batch.column(1)):
                 hashes, ids, starts = [], [], []
                 for k, (a, b) in enumerate(itertools.pairwise(block.bounds.tolist())):
-                    runs = shingled(block.hashes[a:b], length)
+                    runs = runs_of(block.hashes[a:b], length)
                     for start, windows in (x.values() for x in spans[block.first + k].as_py()):
                         hashes.append(runs[start : start + windows])
                         starts.append(np.arange(start, start + windows, dtype=np.int32))
@@ -99,7 +100,7 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             texts, totals, gone = [], [], []
             for block in hashed_words(batch.column(1)):
                 for k, (a, b) in enumerate(itertools.pairwise(block.bounds.tolist())):
-                    spans = batch.column(2)[block.first + k].as_py()
+                    spans = batch["spans"][block.first + k].as_py()
                     depth = np.zeros(b - a + 1, dtype=np.int64)
                     for start, windows in (x.values() for x in spans or ()):
                         depth[start] += 1
@@ -118,7 +119,7 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                     ]
                     texts.append(b"".join(pieces).decode().lstrip(" \t\n\v\f\r"))
             columns = [pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(gone, pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "text", "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([batch["row"], *columns], ["row", "text", "n_words", "n_removed"])
 
     return run
 
@@ -128,16 +129,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A window repeats if the same words, case included, also start earlier: in a text with a
     smaller id, or before it in the same text. Windows are judged on the texts as given, so the
-    first copy of a passage always stays. Returns a row (id_col, text_col, n_words, n_removed)
-    for every row. What stays keeps its spacing. A null text stays null and has no words; a text
-    of fewer words, or without an id, stays as it is. Rows that share an id count as the same
-    place: none of them repeats another.
+    first copy of a passage always stays. Returns all columns of every row, with text_col changed
+    and n_words and n_removed added or replaced. What stays keeps its spacing. A null text stays
+    null and has no words; a text of fewer words, or without an id, stays as it is. Rows that share
+    an id count as the same place: none of them repeats another.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    others = [F.col(x) for x in docs.columns if x not in (text_col, "n_words", "n_removed")]
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"), F.struct(*others).alias("row"))
+    texts = rows.where("id is not null")
     at = F.struct("id", "start")
     same_anchor, same_extension = Window.partitionBy("anchor"), Window.partitionBy("anchor", "extension")
     places = (
-        texts.where("id is not null")
+        texts.select("id", "body")
         .mapInArrow(_seeded(length), _OCCURRENCES)
         .withColumn("differ", F.min("extension").over(same_anchor) != F.max("extension").over(same_anchor))
         .withColumn("late", F.isnull("extension") | (at > F.first(at).over(same_extension.orderBy("id", "start"))))
@@ -147,7 +150,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     # The first copies of an anchor whose copies differ further out: their windows are compared one by one.
     unsure = places.where("not late").groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    windows = texts.join(unsure, "id").mapInArrow(_windows(length), "window long, id long, start int").checkpoint()
+    # Both joins of texts are in one plan and need the same columns, so Spark shuffles the texts once.
+    windows = texts.join(unsure, "id").mapInArrow(_windows(length), "window long, id long, start int")
     earliest = windows.groupBy("window").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     late = windows.join(earliest, "window").where(at > F.col("first")).select("id", "start", F.lit(1).alias("windows"))
     repeats = (
@@ -156,5 +160,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     )
-    done = texts.join(repeats, "id", "left").mapInArrow(_cut(length), "id long, text string, n_words long, n_removed long")
-    return done.withColumnsRenamed({"id": id_col, "text": text_col})
+    spans = repeats.schema["spans"].dataType
+    cut = texts.join(repeats, "id", "left").union(rows.where("id is null").withColumn("spans", F.lit(None).cast(spans)))
+    schema = T.StructType([rows.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
+    kept = [F.col("text").alias(text_col) if x == text_col else F.col("row")[x].alias(x) for x in docs.columns if x not in ("n_words", "n_removed")]
+    return cut.mapInArrow(_cut(length), schema).select(*kept, "n_words", "n_removed")

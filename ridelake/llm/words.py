@@ -104,6 +104,16 @@ def shingled(words: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def runs_of(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of `width` words of one text that has so many, at a cost that doesn't depend on `width`."""
+    up, down = _UP, _DOWN
+    if len(words) >= len(up):
+        up, down = _powers(_BASE, len(words) + 1), _powers(pow(_BASE, -1, 1 << 64), len(words) + 1)
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * down[: len(words) - width + 1])
+
+
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For every text the sorted distinct hashes of its runs of `width` words, the case of A-Z ignored."""
     for block in hashed_words(column, lower=True):
