@@ -27,7 +27,7 @@ def ratio(num: Column, den: Column) -> Column:
 
 def pct(num: Column, den: Column) -> Column:
     """100 * num / den, null on a zero or null denominator."""
-    return F.lit(100.0) * ratio(num, den)
+    return ratio(F.lit(100.0) * num, den)
 
 
 def sum_minutes(minutes: Column) -> Column:

@@ -23,6 +23,7 @@ from ridelake.plans import bench as B
 from ridelake.plans import charts as C
 from ridelake.schema import MANIFEST_COLUMNS
 from ridelake.session import new_work_folder
+from ridelake.sources.landings import current_landings as current_landing_log
 from ridelake.store.ingest import IngestStopped, arrival_order, landing_rows
 from ridelake.store.ingest import ingest_months as _ingest
 from ridelake.store.tripstore import TripStore
@@ -135,7 +136,8 @@ def raw_relation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejects_by_rule(spark: SparkSession, root: str) -> DataFrame:
-    return T.rejects_by_rule(landed(spark, root))
+    """Load the landings, which keeps dropped rows in the quarantine, and count these."""
+    return T.rejects_by_rule(loaded_store(spark, root).quarantine())
 
 
 # ---------------------------------------------------------------- evidence
@@ -340,10 +342,7 @@ def replace_slice(spark, root, delivery_id: int | None = None):
             raise ValueError("no unit was landed more than once")
         delivery_id = min(ids)
     landing = next(x for x in order if x.delivery_id == delivery_id)
-    store.replace_unit(landing, landing_rows(data, landing))
-    return store.trips().filter(
-        (F.col("service") == landing.service) & (F.col("source_month") == F.lit(landing.file_month))
-    )
+    return store.trips([store.replace_unit(landing, landing_rows(data, landing))])
 
 
 def ingest_restart(spark, root, k: int | None = None):
@@ -384,7 +383,7 @@ def load_audit(spark, root):
     from ridelake.plans.audit import load_audit as audit
 
     data = landed(spark, root)
-    return audit(T.current_rows(data))
+    return audit(current_landing_log(data.landed_files), T.current_rows(data))
 
 
 def bench_raw_vs_table(spark, root):

@@ -80,5 +80,5 @@ def apply_scope(trips: DataFrame, zones: DataFrame, scope: Scope = Scope()) -> D
         ids = zones.filter(F.col("borough") == F.lit(scope.borough)).select(
             F.col("location_id").alias("__scope_zone")
         )
-        out = out.join(F.broadcast(ids), out["pu_location_id"] == ids["__scope_zone"], "left_semi")
+        out = out.join(ids, out["pu_location_id"] == ids["__scope_zone"], "left_semi")
     return out

@@ -8,35 +8,25 @@ from pyspark.sql import functions as F
 from ridelake.functions import optional_column
 from ridelake.schema import ZONES
 
-# A city's zone lookup has a few hundred rows; the dimension is broadcast in
-# every join, so a lookup beyond this size is refused rather than broadcast.
-MAX_ZONES = 100_000
 
-
-def zones_from_lookup(lookup: DataFrame, check_size: bool = True) -> DataFrame:
+def zones_from_lookup(lookup: DataFrame) -> DataFrame:
     """Zone lookup rows -> (location_id smallint, borough, zone, service_zone).
 
     Strings stay as they are: no trimming, no case change, 'N/A' and 'Unknown'
     stay strings and a null stays null. Two ids with the same name stay two rows.
     """
-    zones = lookup.select(
+    return lookup.select(
         *[optional_column(lookup, src, f.dataType).alias(f.name)
           for src, f in zip(("LocationID", "Borough", "Zone", "service_zone"), ZONES.fields)]
     )
-    if check_size:
-        n = zones.limit(MAX_ZONES + 1).count()
-        if n > MAX_ZONES:
-            raise ValueError(f"zone lookup has more than {MAX_ZONES} rows")
-    return zones
 
 
 def zone_names(zones: DataFrame, prefix: str) -> DataFrame:
     """Zones with columns renamed ``{prefix}_id``, ``{prefix}_borough``, ``{prefix}_zone``
-    for joining the same dimension twice (origin and destination)."""
-    return F.broadcast(
-        zones.select(
-            F.col("location_id").alias(f"{prefix}_id"),
-            F.col("borough").alias(f"{prefix}_borough"),
-            F.col("zone").alias(f"{prefix}_zone"),
-        )
+    for joining the same dimension twice (origin and destination). Spark broadcasts
+    it as long as its files are small enough."""
+    return zones.select(
+        F.col("location_id").alias(f"{prefix}_id"),
+        F.col("borough").alias(f"{prefix}_borough"),
+        F.col("zone").alias(f"{prefix}_zone"),
     )

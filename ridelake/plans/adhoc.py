@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_ROWS = 1000
+VIEWS = ("trips", "zones", "ingested_files")
 
 _QUERY_START = re.compile(r"(?is)^\s*(\(\s*)*(select|with|values|from|table)\b")
 
@@ -28,6 +29,17 @@ def check_select(sql: str) -> str:
     return text
 
 
+def check_plan(spark: SparkSession, sql: str) -> None:
+    """Parse, without running anything, and refuse what writes or reads more than the three views."""
+    tree = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
+    if re.search(r"(?m)^[\s:+\-|'*]*(Insert|Create|Drop|Alter|Replace|Delete|Update|Merge|Set|Cache|Refresh)\w*|Command\b", tree):
+        raise ValueError("only queries that write nothing are allowed")
+    named = {x.strip().lower() for names in re.findall(r"(?m)CTE \[([^\]]*)\]", tree) for x in names.split(",")}
+    for relation in re.findall(r"UnresolvedRelation \[([^\]]*)\]", tree):
+        if relation.strip().lower() not in {*VIEWS, *named}:
+            raise ValueError(f"unknown table: {relation}")
+
+
 def register_views(spark: SparkSession, trips: DataFrame, zones: DataFrame, manifest: DataFrame) -> None:
     trips.createOrReplaceTempView("trips")
     zones.createOrReplaceTempView("zones")
@@ -39,6 +51,7 @@ def adhoc_sql(spark: SparkSession, sql: str, trips: DataFrame, zones: DataFrame,
     """The query's first ``max_rows`` rows plus a ``truncated`` column that says
     whether it had more. At most max_rows + 1 rows are ever produced."""
     text = check_select(sql)
+    check_plan(spark, text)
     register_views(spark, trips, zones, manifest)
     capped = spark.sql(text).limit(max_rows + 1).withColumn("_seq", F.monotonically_increasing_id())
     everything = Window.partitionBy()  # at most max_rows + 1 rows

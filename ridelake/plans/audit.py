@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import pct, pickup_date, ratio, round_half_away as R
 from ridelake.operators.cleaning import is_trip
 
 
-def load_audit(current_rows: DataFrame) -> DataFrame:
-    """Raw, loaded and dropped rows per (service, source_month) of the current
-    landings, from one pass over their normalised rows."""
+def load_audit(landings: DataFrame, current_rows: DataFrame) -> DataFrame:
+    """Raw, loaded and dropped rows per (service, source_month) that has a current
+    landing, from one pass over their normalised rows; a landing may be empty."""
+    counts = current_rows.groupBy("service", "source_month").agg(F.count("*").alias("raw"), F.count_if(is_trip()).alias("kept"))
     return (
-        current_rows.groupBy("service", "source_month")
-        .agg(F.count("*").alias("raw_rows"), F.count_if(is_trip()).alias("loaded_rows"))
+        landings.select("service", F.col("file_month").alias("source_month")).distinct()
+        .join(counts, ["service", "source_month"], "left")
+        .select("service", "source_month", *(F.coalesce(a, F.lit(0)).alias(b) for a, b in (("raw", "raw_rows"), ("kept", "loaded_rows"))))
         .withColumn("dropped", F.col("raw_rows") - F.col("loaded_rows"))
         .withColumn("excluded_pct", R(pct(F.col("dropped"), F.col("raw_rows")), 2))
     )
 
 
 def import_throughput(manifest: DataFrame) -> DataFrame:
-    """Per loaded unit: kept and dropped rows and rows loaded per second."""
+    """Per loaded unit: kept and dropped rows, and the rows per second of the job that
+    loaded it, together with the other units of that job."""
+    job = Window.partitionBy("loaded_at", "seconds")
     return manifest.select(
         "service",
         "month",
         "chunk",
         "loaded_rows",
         (F.col("raw_rows") - F.col("loaded_rows")).alias("dropped"),
-        R(ratio(F.col("loaded_rows"), F.col("seconds")), 0).alias("rows_per_sec"),
+        R(ratio(F.sum("loaded_rows").over(job), F.col("seconds")), 0).alias("rows_per_sec"),
     )
 
 

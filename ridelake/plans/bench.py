@@ -48,14 +48,15 @@ def od_distinct(trips: DataFrame) -> DataFrame:
 
 # Relative standard deviation of the approximate distinct count (5 % allowed).
 OD_RSD = 0.01
-# Accuracy of approximate percentiles: rank error at most 1 / accuracy.
-QUANTILE_ACCURACY = 10_000
 
 
-def approx_duration_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per service quantiles from a mergeable sketch: fixed memory per group."""
-    q = F.percentile_approx(F.col("duration_min"), QUANTILES, accuracy)
-    return trips.groupBy("service").agg(q.alias("q")).select(
+def approx_duration_quantiles(trips: DataFrame) -> DataFrame:
+    """Per service quantiles from a histogram of whole seconds: a group has a bounded
+    number of counts, however many trips it has, and small groups stay exact."""
+    second = (F.rint(F.col("duration_min") * 60) / 60).alias("value")
+    counts = trips.groupBy("service", second).agg(F.count("*").alias("n"))
+    q = F.percentile(F.col("value"), QUANTILES, F.col("n"))
+    return counts.groupBy("service").agg(q.alias("q")).select(
         "service", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
 
@@ -65,13 +66,16 @@ def approx_od_distinct(trips: DataFrame, rsd: float = OD_RSD) -> DataFrame:
     return trips.agg(F.approx_count_distinct(F.struct("pu_location_id", "do_location_id"), rsd).cast("bigint").alias("n"))
 
 
-def approx_wait_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """As the exact wait quantiles but from a sketch, unrounded; counts exact."""
-    q = F.percentile_approx(F.col("wait_min"), [0.5, 0.9], accuracy)
+def approx_wait_quantiles(trips: DataFrame) -> DataFrame:
+    """As the exact wait quantiles but from a histogram of whole seconds, unrounded; counts exact."""
+    second = (F.rint(F.col("wait_min") * 60) / 60).alias("value")
+    q = F.percentile(F.col("value"), [0.5, 0.9], F.col("n"))
     return (
         fhv_waits(trips)
-        .groupBy(hour_of(F.col("pickup_at")).alias("hour"), "company")
-        .agg(q.alias("q"), F.count("*").alias("trips"))
+        .groupBy(hour_of(F.col("pickup_at")).alias("hour"), "company", second)
+        .agg(F.count("*").alias("n"))
+        .groupBy("hour", "company")
+        .agg(q.alias("q"), F.sum("n").alias("trips"))
         .select("hour", "company", F.col("q")[0].alias("p50_wait"), F.col("q")[1].alias("p90_wait"), "trips")
     )
 

@@ -14,6 +14,7 @@ import calendar
 import datetime as dt
 from dataclasses import dataclass, replace
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
@@ -37,8 +38,7 @@ def parse_month(value: str | dt.date) -> dt.date:
 
 
 def add_months(month: dt.date, n: int) -> dt.date:
-    k = month.year * 12 + month.month - 1 + n
-    return dt.date(k // 12, k % 12 + 1, 1)
+    return (pd.Period(month, "M") + n).start_time.date()
 
 
 def validated(params: EvidenceParams, today: dt.date | None = None) -> EvidenceParams:
@@ -177,7 +177,7 @@ def zone_band_evidence(inputs: EvidenceInputs, params: EvidenceParams) -> DataFr
     zones left-joined (unknown ids named 'Unknown'); the borough, if given,
     keeps only zones of that borough."""
     cells = _in_window(inputs.cells, params)
-    z = F.broadcast(inputs.zones.select(F.col("location_id").alias("_zid"), F.col("zone").alias("_zone"), F.col("borough").alias("_borough")))
+    z = inputs.zones.select(F.col("location_id").alias("_zid"), F.col("zone").alias("_zone"), F.col("borough").alias("_borough"))
     joined = cells.join(z, cells["zone_id"] == z["_zid"], "left")
     if params.borough is not None:
         joined = joined.filter(F.col("_borough") == F.lit(params.borough))

@@ -68,11 +68,10 @@ def rejected_rows(data: LandedData, rules: CleaningRules = CleaningRules()) -> D
     return current_rows(data).withColumn("rule", reject_rule(rules)).filter(F.col("rule").isNotNull())
 
 
-def rejects_by_rule(data: LandedData, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Dropped rows per (service, source_month, rule)."""
+def rejects_by_rule(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows per (service, source_month, rule)."""
     return (
-        rejected_rows(data, rules)
-        .groupBy("service", "source_month", "rule")
+        quarantine.groupBy("service", "source_month", "rule")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
 

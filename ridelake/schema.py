@@ -92,6 +92,7 @@ MANIFEST = StructType(
         StructField("raw_rows", LongType(), False),
         StructField("loaded_rows", LongType(), False),
         StructField("seconds", DoubleType(), True),
+        StructField("sequence", LongType(), True),
         StructField("load_id", StringType(), False),
         StructField("loaded_at", TimestampType(), False),
     ]

@@ -8,6 +8,7 @@ raw table keeps that service's own column names and types.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,12 @@ class LandedData:
 
     landed_files: DataFrame
     raw: dict[str, DataFrame]
-    zone_lookup: DataFrame
+    read_zones: Callable[[], DataFrame]
+
+    @property
+    def zone_lookup(self) -> DataFrame:
+        """Opened only when asked for, so that a missing lookup stops nothing else."""
+        return self.read_zones()
 
     @classmethod
     def from_dir(cls, spark: SparkSession, root: str) -> "LandedData":
@@ -35,7 +41,7 @@ class LandedData:
         return cls(
             landed_files=read("landed_files"),
             raw={svc: read(table) for svc, table in RAW_TABLE_OF_SERVICE.items()},
-            zone_lookup=read("zone_lookup"),
+            read_zones=lambda: read("zone_lookup"),
         )
 
     def raw_rows_of(self, service: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Layout below ``root``::
 
-    trips/service=S/source_month=M/load_id=L/      kept rows of one loaded unit
-    quarantine/service=S/source_month=M/load_id=L/ dropped rows and their rule
+    rows/kept=true/service=S/source_month=M/load_id=L/  kept rows of one loaded unit
+    rows/kept=false/service=S/source_month=M/load_id=L/ dropped rows and their rule
     zones/load_id=L/                              one version of the dimension
     zones_log/                                    one row per zones version
     manifest/                                     append-only, one row per unit load
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
 from ridelake.operators.cleaning import reject_rule
 from ridelake.operators.zones import zones_from_lookup
@@ -60,11 +60,11 @@ class TripStore:
 
     @property
     def trips_root(self) -> str:
-        return f"{self.root}/trips"
+        return f"{self.root}/rows/kept=true"
 
     @property
     def quarantine_root(self) -> str:
-        return f"{self.root}/quarantine"
+        return f"{self.root}/rows/kept=false"
 
     @property
     def manifest_path(self) -> str:
@@ -77,7 +77,9 @@ class TripStore:
         """The Parquet data at ``path``, or None when nothing was written there yet."""
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     # ------------------------------------------------------------ zones
@@ -110,7 +112,7 @@ class TripStore:
 
     def manifest(self) -> DataFrame:
         """The latest committed load of every unit."""
-        latest = Window.partitionBy(*UNIT_KEY).orderBy(F.col("loaded_at").desc(), F.col("load_id").desc())
+        latest = Window.partitionBy(*UNIT_KEY).orderBy(F.col("sequence").desc())
         return self.manifest_log().withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r")
 
     # ------------------------------------------------------------ trips
@@ -121,15 +123,16 @@ class TripStore:
         The manifest is resolved once, so the returned DataFrame is one
         consistent snapshot even while loads go on.
         """
-        rows = manifest_rows if manifest_rows is not None else self.manifest().select("service", "month", "load_id").collect()
-        paths = [self.unit_path(self.trips_root, r["service"], r["month"], r["load_id"]) for r in rows]
+        rows = manifest_rows if manifest_rows is not None else self.manifest().collect()
+        # A load that kept nothing has no files.
+        paths = [self.unit_path(self.trips_root, r["service"], r["month"], r["load_id"]) for r in rows if r["loaded_rows"]]
         if not paths:
             return self.spark.createDataFrame([], TRIPS)
         df = self.spark.read.schema(_STORED).option("basePath", self.trips_root).parquet(*paths)
         return df.select(*TRIP_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        rows = self.manifest().select("service", "month", "load_id").collect()
+        rows = self.manifest().where("raw_rows > loaded_rows").collect()
         paths = [self.unit_path(self.quarantine_root, r["service"], r["month"], r["load_id"]) for r in rows]
         if not paths:
             return self.spark.createDataFrame([], StructType(_QUARANTINE.fields[:-1]))
@@ -138,72 +141,45 @@ class TripStore:
 
     # ------------------------------------------------------------ writes
 
-    def replace_units(
-        self,
-        landings: list["Landing"],
-        rows: DataFrame,
-        rules: CleaningRules = CleaningRules(),
-        count_only: list["Landing"] = (),
-    ) -> tuple[list[dict], dict[int, tuple[int, int]]]:
-        """Replace many units at once, one landing per unit: a single partitioned
-        write of all their rows, then one manifest append that commits them all.
-
-        ``rows`` are the normalised rows of ``landings`` and of ``count_only``
-        landings, whose raw and kept rows are counted in the same pass but not
-        written. The write is rebalanced on the unit directory, so adaptive
-        execution splits a hot unit into several files instead of one
-        straggling task. Returns the manifest records and (raw, kept) per
-        delivery_id of every landing.
+    def _next_sequence(self) -> int:
+        last = self.manifest_log().agg(F.max("sequence")).first()[0]
+        return 0 if last is None else last + 1
+
+    def replace_units(self, landings: list["Landing"], rows: DataFrame, rules: CleaningRules = CleaningRules()) -> list[dict]:
+        """Load many landings in one job: one partitioned write of all their rows, kept
+        and dropped, then one manifest append that commits them in the given order.
+
+        ``rows`` are the normalised rows of ``landings``. Each landing has a load of its own;
+        of several for one unit the last one counts. The write is rebalanced on the load's
+        folder, so a hot unit is split into several files, each sorted by pickup time.
+        Returns the manifest records.
         """
-        every = list(landings) + list(count_only)
-        if not every:
-            return [], {}
-        if len({(x.service, x.file_month, int(x.chunk)) for x in landings}) != len(landings):
-            raise ValueError("one landing per unit")
-        t0 = time.perf_counter()
-        spark = self.spark
+        if not landings:
+            return []
+        started = time.perf_counter()
         ids = {int(x.delivery_id): uuid.uuid4().hex for x in landings}
-        tagged = rows.withColumn("rule", reject_rule(rules)).persist()
-        try:
-            if ids:
-                load_ids = spark.createDataFrame(list(ids.items()), "__did bigint, load_id string")
-                written = tagged.join(F.broadcast(load_ids), tagged["delivery_id"] == load_ids["__did"]).drop("__did")
-                unit_dir = ["service", "source_month", "load_id"]
-                (
-                    written.filter(F.col("rule").isNull()).drop("rule")
-                    .hint("rebalance", *unit_dir).sortWithinPartitions("pickup_at")
-                    .write.mode("append").partitionBy(*unit_dir).parquet(self.trips_root)
-                )
-                (
-                    written.filter(F.col("rule").isNotNull())
-                    .hint("rebalance", *unit_dir)
-                    .write.mode("append").partitionBy(*unit_dir).parquet(self.quarantine_root)
-                )
-            found = {
-                r["delivery_id"]: (int(r["raw"]), int(r["kept"]))
-                for r in tagged.groupBy("delivery_id")
-                .agg(F.count("*").alias("raw"), F.count_if(F.col("rule").isNull()).alias("kept"))
-                .collect()
-            }
-        finally:
-            tagged.unpersist()
-        counts = {int(x.delivery_id): found.get(int(x.delivery_id), (0, 0)) for x in every}
-        seconds = float(time.perf_counter() - t0)
-        total_raw = max(sum(counts[i][0] for i in ids), 1)
-        now = dt.datetime.now()
+        loads = self.spark.createDataFrame(list(ids.items()), "__did bigint, load_id string")
+        folder = ["kept", "service", "source_month", "load_id"]
+        (
+            rows.join(loads, rows["delivery_id"] == loads["__did"]).drop("__did")
+            .withColumn("rule", reject_rule(rules)).withColumn("kept", F.isnull("rule"))
+            .hint("rebalance", *folder).sortWithinPartitions(*folder, "pickup_at")
+            .write.mode("append").partitionBy(*folder).parquet(f"{self.root}/rows")
+        )
+        written = self._read(StructType([StructField("kept", BooleanType()), StructField("load_id", StringType())]), f"{self.root}/rows")
+        counts = {(r["load_id"], r["kept"]): r["count"] for r in written.join(loads, "load_id", "left_semi").groupBy("load_id", "kept").count().collect()} if written else {}
+        seconds, now, sequence = time.perf_counter() - started, dt.datetime.now(), self._next_sequence()
         records = []
-        for x in landings:
-            raw, kept = counts[int(x.delivery_id)]
+        for k, x in enumerate(landings):
+            load_id = ids[int(x.delivery_id)]
+            kept, dropped = counts.get((load_id, True), 0), counts.get((load_id, False), 0)
             records.append({
                 "service": x.service, "month": x.file_month, "chunk": int(x.chunk), "file_name": x.file_name,
-                "delivery_id": int(x.delivery_id), "file_bytes": x.file_bytes, "raw_rows": raw, "loaded_rows": kept,
-                # one job loaded all units: each gets its share of the time by rows
-                "seconds": seconds * raw / total_raw,
-                "load_id": ids[int(x.delivery_id)], "loaded_at": now,
+                "delivery_id": int(x.delivery_id), "file_bytes": x.file_bytes, "raw_rows": kept + dropped, "loaded_rows": kept,
+                "seconds": seconds, "sequence": sequence + k, "load_id": load_id, "loaded_at": now,
             })
-        if records:
-            spark.createDataFrame(records, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return records, counts
+        self.spark.createDataFrame(records, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        return records
 
     def replace_unit(
         self,
@@ -245,6 +221,7 @@ class TripStore:
             "loaded_rows": int(loaded),
             "seconds": float(time.perf_counter() - t0),
             "load_id": load_id,
+            "sequence": self._next_sequence(),
             "loaded_at": dt.datetime.now(),
         }
         self.spark.createDataFrame([record], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)

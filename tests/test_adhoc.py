@@ -20,3 +20,20 @@ def test_rows_are_capped_with_a_truncated_flag(spark, sf001):
     assert len(big) == 1000 and all(r["truncated"] for r in big)
     small = jobs.adhoc_sql(spark, sf001, "SELECT count(*) AS n FROM zones").collect()
     assert len(small) == 1 and small[0]["n"] == 265 and not small[0]["truncated"]
+
+
+@pytest.mark.parametrize("sql", [
+    "WITH a AS (SELECT 1 AS x) INSERT OVERWRITE DIRECTORY '{folder}/out' USING json SELECT * FROM a",
+    "FROM zones INSERT OVERWRITE DIRECTORY '{folder}/out' USING json SELECT *",
+    "SELECT * FROM text.`{folder}`",
+    "SELECT (SELECT max(value) FROM text.`{folder}`) AS x FROM zones",
+])
+def test_statements_that_write_or_read_other_files_are_refused(spark, sf001, tmp_path, sql):
+    with pytest.raises(ValueError):
+        jobs.adhoc_sql(spark, sf001, sql.format(folder=tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_common_table_expressions_and_joins_are_fine(spark, sf001):
+    sql = "WITH z AS (SELECT borough FROM zones) SELECT count(*) AS n FROM z JOIN (SELECT DISTINCT borough FROM zones) USING (borough)"
+    assert jobs.adhoc_sql(spark, sf001, sql).first()["n"] > 200

@@ -1,11 +1,16 @@
 """Loading: the stored table equals the raw relation, reloads are idempotent,
 a stopped load leaves nothing visible."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from ridelake import jobs
+from ridelake.functions import pct, round_half_away
 from ridelake.plans import trips as T
+from ridelake.plans.audit import load_audit
 from ridelake.schema import MANIFEST_COLUMNS
+from ridelake.sources.landings import current_landings
 from ridelake.store.ingest import IngestStopped, arrival_order, ingest_months, landing_rows
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -31,7 +36,7 @@ def test_bulk_load_equals_raw_relation_and_manifest(spark, sf001):
 def test_per_landing_load_matches_bulk(spark, sf001):
     data = jobs.landed(spark, sf001)
     store = _store(spark, "t-each")
-    ingest_months(store, data, bulk=False, skip_superseded=False).collect()
+    ingest_months(store, data, bulk=False).collect()
     assert_same_rows(rows_of_spark(store.trips()), rows_of_spark(T.raw_relation(data)))
 
 
@@ -87,3 +92,61 @@ def test_stopped_load_leaves_nothing_visible_and_rerun_completes(spark, sf001):
     assert_same_rows(rows_of_spark(store.trips()), rows_of_spark(T.raw_relation(data)))
     ingest_months(store, data).collect()  # safe to repeat
     assert store.trips().count() == T.raw_relation(data).count()
+
+
+def _with_odd_landings(data):
+    """The landed data where one green landing has no rows and another only rows that cleaning drops (made up for the test)."""
+    green = [x for x in arrival_order(data.landed_files) if x.service == "green"]
+    empty, bad = green[0].delivery_id, green[1].delivery_id
+    rows = data.raw["green"].where(F.col("delivery_id") != empty)
+    rows = rows.withColumn("PULocationID", F.when(F.col("delivery_id") == bad, 0).otherwise(F.col("PULocationID")))
+    return replace(data, raw=data.raw | {"green": rows}), empty, bad
+
+
+def test_units_without_kept_or_without_dropped_rows_can_be_read(spark, sf001):
+    data, empty, bad = _with_odd_landings(jobs.landed(spark, sf001))
+    store = _store(spark, "t-odd")
+    outcomes = {r["delivery_id"]: r for r in ingest_months(store, data).collect()}
+    assert (outcomes[empty]["status"], outcomes[empty]["raw_rows"]) == ("done", 0)
+    assert outcomes[bad]["raw_rows"] > 0 and outcomes[bad]["loaded_rows"] == 0
+    assert_same_rows(rows_of_spark(store.trips()), rows_of_spark(T.raw_relation(data)))
+    assert store.quarantine().count() == T.rejected_rows(data).count()
+    known = data.landed_files.where(F.col("service").isin("yellow", "green", "fhvhv"))
+    assert store.manifest_log().count() == known.count()
+
+
+def test_a_failing_landing_and_a_missing_lookup_stop_nothing_else(spark, sf001, monkeypatch):
+    def missing():
+        raise FileNotFoundError("no lookup")
+
+    data = replace(jobs.landed(spark, sf001), read_zones=missing)
+    bad = next(x for x in arrival_order(data.landed_files) if x.service == "green").delivery_id
+    store = _store(spark, "t-fail")
+    load = store.replace_unit
+
+    def refuse(*_):
+        raise RuntimeError("the job failed")
+
+    monkeypatch.setattr(store, "replace_units", refuse)
+    monkeypatch.setattr(store, "replace_unit", lambda x, *rest: refuse() if x.delivery_id == bad else load(x, *rest))
+    status = {r["delivery_id"]: r["status"] for r in ingest_months(store, data).collect() if r["service"] in ("yellow", "green", "fhvhv")}
+    assert status.pop(bad) == "error" and set(status.values()) == {"done"}
+
+
+def test_stored_files_are_sorted_by_pickup(spark, sf001):
+    store = _store(spark, "t-sorted")
+    ingest_months(store, jobs.landed(spark, sf001)).collect()
+    files = store.trips().select(F.input_file_name().alias("file"), "pickup_at").toPandas()
+    assert len(files) and files.groupby("file")["pickup_at"].apply(lambda x: x.is_monotonic_increasing).all()
+
+
+def test_audit_has_months_whose_landing_is_empty(spark, sf001):
+    data, _, _ = _with_odd_landings(jobs.landed(spark, sf001))
+    landings = current_landings(data.landed_files)
+    rows = load_audit(landings, T.current_rows(data).where("service <> 'green'")).where("service = 'green'").collect()
+    assert rows and all((r["raw_rows"], r["dropped"], r["excluded_pct"]) == (0, 0, None) for r in rows)
+
+
+def test_percentages_round_halves_up(spark):
+    row = spark.range(1).select(round_half_away(pct(F.lit(23), F.lit(80)), 1).alias("x")).first()
+    assert row["x"] == 28.8
