@@ -66,6 +66,8 @@ def fit_quality(figures: DataFrame, names: list[str], label_col: str = "label")
     rows, the score is the smoothed share of label 1 for every text.
     """
     rows = figures.where(F.col(label_col).isin(0, 1)).select(*names, F.col(label_col).cast("double").alias("label"))
+    # Training passes over these few numbers many times; one partition a core keeps each pass short.
+    rows = rows.coalesce(figures.sparkSession.sparkContext.defaultParallelism).checkpoint()
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return F.lit((counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2))
