@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Words whose ids a task remembers.
 CACHED_WORDS = 1 << 18
+#: Words that go to the tokenizer together; what it returns for each takes far more memory than the ids.
+AT_ONCE = 4096
 #: Pieces of one length are numbered in groups of about so many.
 GROUP_ROWS = 100_000
 #: Fillings that the search may choose in all its tries.
@@ -47,8 +49,10 @@ class _Encoder:
                 self.words, self.parts, new = {}, {}, set(words)
             split = {x: self._parted(x) for x in new}
             parts = sorted({part for own in split.values() for part in own if part not in self.parts})
-            for part, found in zip(parts, self.model.encode_batch_fast([x.decode() for x in parts], add_special_tokens=False), strict=True):
-                self.parts[part] = np.array(found.ids, dtype="<u4").tobytes()
+            for i in range(0, len(parts), AT_ONCE):
+                some = parts[i : i + AT_ONCE]
+                for part, found in zip(some, self.model.encode_batch_fast([x.decode() for x in some], add_special_tokens=False), strict=True):
+                    self.parts[part] = np.array(found.ids, dtype="<u4").tobytes()
             self.words.update((x, b"".join(map(self.parts.__getitem__, own))) for x, own in split.items())
         return b"".join(map(self.words.__getitem__, words))
 
