@@ -21,6 +21,7 @@ from ridelake.schema import EvidenceParams
 from ridelake.plans import adhoc as Q
 from ridelake.plans import bench as B
 from ridelake.plans import charts as C
+from ridelake.plans import redelivery as R
 from ridelake.schema import MANIFEST_COLUMNS
 from ridelake.session import new_work_folder
 from ridelake.sources.landings import current_landings as current_landing_log
@@ -243,6 +244,10 @@ def daily_total_ma7(spark, root, scope: Scope = Scope()):
     return C.daily_total_ma7(daily(spark, root, scope))
 
 
+def dashboard_series(spark, root, scope: Scope = Scope()):
+    return C.dashboard_series(_trips_and_zones(spark, root, scope)[0])
+
+
 def bench_filtered_count(spark, root):
     return B.filtered_count(_trips_and_zones(spark, root)[0])
 
@@ -345,6 +350,15 @@ def replace_slice(spark, root, delivery_id: int | None = None):
     return store.trips([store.replace_unit(landing, landing_rows(data, landing))])
 
 
+def redelivery_changes(spark, root, folder: str | None = None):
+    """Write the rows that re-deliveries removed or added to ``folder`` (default: a fresh one) and sum them up per unit."""
+    data = landed(spark, root)
+    units = R.redelivered_units(data.landed_files)
+    folder = folder or new_work_folder(spark, "redelivery-changes")
+    R.changed_rows(data, units).write.parquet(folder)
+    return R.redelivery_changes(data, units, spark.read.parquet(folder))
+
+
 def ingest_restart(spark, root, k: int | None = None):
     """Stop an ingest after its k-th commit while the next load is being
     written, run it again, and return the manifest."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import hour_of, iso_weekday, pct, pickup_date, round_half_away as R
 from ridelake.operators.zones import zone_names
+from ridelake.plans.analyses import airports, distance_hist, market_share, speed_by_hour, wait_times
 from ridelake.schema import SERVICES
 
 
@@ -54,3 +57,49 @@ def daily_pivot(daily: DataFrame, services=SERVICES) -> DataFrame:
 def daily_total_ma7(daily: DataFrame) -> DataFrame:
     """Sum of the services' seven-row moving averages per day (missing adds 0)."""
     return daily.groupBy("day").agg(F.sum("ma7").alias("ma7_total"))
+
+
+def chart_rows(chart: str, rows: DataFrame, x: str | Column, series: str | Column, value: str) -> DataFrame:
+    """Rows of an analysis as points of a chart; `x` is a number or a text that sorts as it should."""
+    x = F.col(x) if isinstance(x, str) else x
+    return rows.select(
+        F.lit(chart).alias("chart"), x.try_cast("int").alias("number"), x.cast("string").alias("x"),
+        (F.col(series) if isinstance(series, str) else series).alias("series"), F.col(value).cast("double").alias("value"),
+    )
+
+
+def complete_series(points: DataFrame) -> DataFrame:
+    """Every series of a chart at every place of the chart's axis, null where it has no point.
+
+    Points are aggregated figures, at most one per chart, place and series.
+    """
+    return (
+        points.groupBy("chart")
+        .agg(
+            F.array_sort(F.collect_set(F.struct("number", "x"))).alias("axis"),
+            F.collect_set("series").alias("all_series"),
+            F.map_from_entries(F.collect_list(F.struct(F.struct("x", "series"), "value"))).alias("found"),
+        )
+        .select("chart", "all_series", "found", F.posexplode("axis").alias("pos", "place"))
+        .select("chart", "found", "pos", F.col("place.x").alias("x"), F.explode("all_series").alias("series"))
+        .select("chart", "series", "pos", "x", F.try_element_at("found", F.struct("x", "series")).alias("value"))
+    )
+
+
+def dashboard_series(trips: DataFrame) -> DataFrame:
+    """Series of the dashboard's charts: shares, distances, speeds, waits and airport trips.
+
+    Airport trips have all 24 hours and 0 where there were none.
+    """
+    waits, legs = wait_times(trips), airports(trips)
+    leg = F.concat_ws(" ", "airport", "direction")
+    hours = legs.select("airport", "direction").distinct().select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    every_hour = hours.join(legs, ["airport", "direction", "hour"], "left").fillna(0, ["trips"])
+    return complete_series(reduce(DataFrame.unionByName, [
+        chart_rows("market_share", market_share(trips), F.date_format("month", "yyyy-MM"), "company", "share_pct"),
+        chart_rows("distance_hist", distance_hist(trips), "miles", "service", "trips"),
+        chart_rows("speed_by_hour", speed_by_hour(trips), "hour", "day_type", "mph"),
+        chart_rows("wait_p50", waits, "hour", "company", "p50_wait"),
+        chart_rows("wait_p90", waits, "hour", "company", "p90_wait"),
+        chart_rows("airports", every_hour, "hour", leg, "trips"),
+    ]))
