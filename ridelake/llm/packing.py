@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words whose ids a task remembers.
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
 #: Words that go to the tokenizer together; what it returns for each takes far more memory than the ids.
 AT_ONCE = 4096
 #: Pieces of one length are numbered in groups of about so many.
@@ -30,40 +31,33 @@ CHOICES = 20_000
 
 Filling = tuple[int, dict[int, int]]
 
-#: A lower-case word and the punctuation after it, which the tokenizer always parts.
-_ENDED = re.compile(rb"(.*[a-z0-9])([.,:;!?]+)", re.DOTALL)
+#: Punctuation at the end of a lower-case word, which the tokenizer always parts from it.
+_ENDING = re.compile(rb"(?<=[a-z0-9])[.,:;!?]+(?!\S)")
 
 
 class _Encoder:
-    """Ids of words, each as bytes of little-endian unsigned 32-bit integers."""
+    """Ids of texts as bytes of little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.model, self.words, self.parts = Tokenizer.from_str(tokenizer), {}, {}
+        self.model, self.words = Tokenizer.from_str(tokenizer), {}
 
-    def encoded(self, words: list[bytes]) -> bytes:
-        if new := {x for x in words if x not in self.words}:
+    def encoded(self, text: bytes) -> bytes:
+        if b"<|" not in text:  # else it may name a special token, whose case counts
+            text = _ENDING.sub(rb" \g<0>", text.lower())
+        words = text.split()
+        if new := set(words).difference(self.words):
             if len(self.words) + len(new) > CACHED_WORDS:
-                self.words, self.parts, new = {}, {}, set(words)
-            split = {x: self._parted(x) for x in new}
-            parts = sorted({part for own in split.values() for part in own if part not in self.parts})
-            for i in range(0, len(parts), AT_ONCE):
-                some = parts[i : i + AT_ONCE]
-                for part, found in zip(some, self.model.encode_batch_fast([x.decode() for x in some], add_special_tokens=False), strict=True):
-                    self.parts[part] = np.array(found.ids, dtype="<u4").tobytes()
-            self.words.update((x, b"".join(map(self.parts.__getitem__, own))) for x, own in split.items())
+                new, self.words = set(words), {}
+            new = list(new)
+            for i in range(0, len(new), AT_ONCE):
+                some = new[i : i + AT_ONCE]
+                for word, found in zip(some, self.model.encode_batch_fast([x.decode() for x in some], add_special_tokens=False), strict=True):
+                    self.words[word] = struct.pack(f"<{len(found)}I", *found.ids)
         return b"".join(map(self.words.__getitem__, words))
 
-    @staticmethod
-    def _parted(word: bytes) -> tuple[bytes, ...]:
-        if b"<|" in word:  # may name a special token, whose case counts
-            return (word,)
-        word = word.lower()
-        found = _ENDED.fullmatch(word)
-        return found.groups() if found else (word,)
-
 
 def _tokenised(tokenizer: str, end_id: int, size: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The pieces of each text. Words between ASCII white space are encoded once and remembered: no token crosses it."""
@@ -73,7 +67,7 @@ def _tokenised(tokenizer: str, end_id: int, size: int, with_ids: bool) -> Callab
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encoded((text.as_py() or "").encode().split()) + end
+                ids = encoder.encoded((text.as_py() or "").encode()) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * size)):
                     own = ids[start : start + 4 * size]
                     rows.append((key, piece, start // 4, len(own) // 4, zlib.crc32(own), own if with_ids else None))
