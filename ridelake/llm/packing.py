@@ -32,7 +32,7 @@ CHOICES = 20_000
 Filling = tuple[int, dict[int, int]]
 
 #: Punctuation at the end of a lower-case word, which the tokenizer always parts from it.
-_ENDING = re.compile(rb"(?<=[a-z0-9])[.,:;!?]+(?!\S)")
+_ENDING = re.compile(rb"[.,:;!?](?<=[a-z0-9].)[.,:;!?]*(?!\S)")
 
 
 class _Encoder:
@@ -43,6 +43,7 @@ class _Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.model, self.words = Tokenizer.from_str(tokenizer), {}
+        self.vocabulary = self.model.model
 
     def encoded(self, text: bytes) -> bytes:
         if b"<|" not in text:  # else it may name a special token, whose case counts
@@ -51,7 +52,12 @@ class _Encoder:
         if new := set(words).difference(self.words):
             if len(self.words) + len(new) > CACHED_WORDS:
                 new, self.words = set(words), {}
-            new = list(new)
+            # The tokenizer takes a lower-case word as it is, so its vocabulary alone gives the ids.
+            plain = {x for x in new if x.isalpha() and x.islower()}
+            for word in plain:
+                ids = [x.id for x in self.vocabulary.tokenize(word.decode())]
+                self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+            new = list(new - plain)
             for i in range(0, len(new), AT_ONCE):
                 some = new[i : i + AT_ONCE]
                 for word, found in zip(some, self.model.encode_batch_fast([x.decode() for x in some], add_special_tokens=False), strict=True):
