@@ -58,18 +58,19 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     filed = book.select("*", F.explode("tokens").alias("token"))
     address = F.concat("host", "path")
     tokens = parts.select(F.explode(F.array_distinct(F.split(address, "[./]"))).alias("token"))
-    common = tokens.join(filed.select("token").distinct(), "token", "left_semi").groupBy("token").count()
+    common = tokens.join(F.broadcast(filed.select("token")), "token", "left_semi").groupBy("token").count()
     index = (
         filed.join(common, "token", "left")
         .groupBy("rule", "verdict", "pattern")
         .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token")).getField("token").alias("token"))
     )
-    # Pages that share an address share the work.
+    # Pages that share an address share the work. The rules come from the caller's memory, so each task can hold
+    # them, and pages aren't dealt out by tokens that most of them have.
     found = (
         parts.select("host", "path")
         .distinct()
         .withColumn("token", F.explode(F.array_distinct(F.split(address, "[./]"))))
-        .join(index, "token")
+        .join(F.broadcast(index), "token")
         .where("concat(host, path) rlike pattern")
         .groupBy("host", "path")
         .agg(F.min(F.struct((-F.length("rule")).alias("length"), "rule", "verdict")).alias("best"))
