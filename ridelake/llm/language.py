@@ -99,7 +99,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     total = frequency.get(-1, 0)
     idf = np.log((1 + total) / (1 + np.array([frequency.get(k, 0) for k in range(DIMENSIONS)]))).astype(np.float32) + np.float32(0.1)
     share = known.groupBy("lang").count().select(F.col("lang").alias("of"), (F.lit(FIT_TEXTS) / F.col("count")).alias("share"))
-    chosen = known.join(share, F.col("lang") == F.col("of")).where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < F.col("share"))
+    chosen = known.join(F.broadcast(share), F.col("lang") == F.col("of")).where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < F.col("share"))
     # Copies of a text are chosen together or not at all; as one row they can't outgrow the sample.
     rows = chosen.select("lang", "text").distinct().groupBy("lang").applyInArrow(_clustered(idf), "lang string, centroid array<float>, likeness double").collect()
     rows.sort(key=lambda r: (r["lang"], r["centroid"]))
