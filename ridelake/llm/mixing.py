@@ -2,20 +2,19 @@
 
 A source that shall give more words than it has repeats all of its documents a whole number of
 times. What is left over comes from a sample without replacement: documents are ranked by random
-odds divided by the odds of their inclusion, and the first ones that fill the target are taken.
+odds divided by the odds of their inclusion, and taken in this order if they still fit the target.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: The ranks of a source are counted in so many steps; only the step that the target ends in is sorted.
+#: The ranks of a source are counted in so many steps; only a step with a document that doesn't fit is sorted.
 STEPS = 4096
-#: Documents of each size class (powers of two) that may fill what the ranked ones leave of a target.
-SPARES = 8
 
 
 def word_count(text: str | Column) -> Column:
@@ -46,6 +45,38 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     )
 
 
+def _runs(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Which ranked documents (of, place, step, size) fill the gaps (of, gap), taken by place if they still fit.
+
+    Returns a row (of, runs) for each gap. In each run (after, until, gap) the documents between both
+    places go in if they are no larger than the gap at its begin; the one at `until` was too large for the rest.
+    """
+    place = ranked.schema["place"].dataType.simpleString()
+    state = gaps.select("of", "gap", F.expr(f"cast(null as {place})").alias("after"), F.expr(f"cast(array() as array<struct<after:{place},until:{place},gap:bigint>>)").alias("runs"))
+    done = []
+    while True:
+        state = state.checkpoint()
+        now = state.select(F.col("of").alias("at"), "gap", "after")
+        fit = ranked.join(now, F.col("of").eqNullSafe(F.col("at")) & (F.col("size") <= F.col("gap")) & (F.isnull("after") | (F.col("place") > F.col("after"))))
+        steps = fit.groupBy("of", "step").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+        before = F.sum("words").over(Window.partitionBy("of").orderBy("step")) - F.col("words")
+        cuts = steps.withColumn("before", before).where("before <= gap and before + words > gap").select(F.col("of").alias("cut_of"), F.col("step").alias("cut"), "before")
+        inside = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+        ends = (
+            fit.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("step") == F.col("cut")))
+            .withColumn("inside", inside)
+            .where("inside > gap")
+            .groupBy(F.col("of").alias("end_of"))
+            .agg(F.min(F.struct("place", (F.col("gap") - F.col("inside") + F.col("size")).alias("left"))).alias("end"))
+        )
+        run = F.struct("after", F.col("end.place").alias("until"), "gap")
+        state = state.join(ends, F.col("of").eqNullSafe(F.col("end_of")), "left").select("of", "gap", "after", F.concat("runs", F.array(run)).alias("runs"), "end").checkpoint()
+        done.append(state.where("end is null").select("of", "runs"))
+        state = state.where("end is not null").select("of", F.col("end.left").alias("gap"), F.col("end.place").alias("after"), "runs")
+        if state.isEmpty():
+            return reduce(DataFrame.union, done)
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -58,56 +89,31 @@ def mix_sources(
     """How often each document goes into a mix whose sources have given weights.
 
     Returns a row (id_col, source, size, source_size, target, copies) for every row; `copies` times
-    `size` words are taken of it. Each source's sum is as near to its target as whole documents
-    allow: what the ranked ones leave is filled with a few more that fit. A null
-    source is a source of its own. A document without words is taken as often as its source's whole
-    copies. The same rows give the same mix in every run; repeated ids are sampled together or, at
-    the end of a source's target, apart.
+    `size` words are taken of it. No source gives more than its target, and what is missing is less
+    than any document that could be taken once more: one that is too large for the rest is passed
+    over for those ranked after it. A null source is a source of its own. A document without words
+    is taken as often as its source's whole copies. The same rows give the same mix in every run;
+    repeated ids are sampled together or, at the end of a source's target, apart.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")).checkpoint()
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"), F.monotonically_increasing_id().alias("row")).checkpoint()
     plan = (
         source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
         .withColumn("ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
         .withColumn("whole", F.floor(F.col("ratio") + 1e-9))
         .withColumn("chance", F.greatest(F.col("ratio") - F.col("whole"), F.lit(0.0)))
-        .withColumn("wanted", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
+        .withColumn("gap", F.floor(F.col("target") - F.col("whole") * F.col("source_size") + 1e-6))
         .withColumnRenamed("source", "of")
         .checkpoint()
     )
     draw = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rank = (draw / (1 - draw)) / (F.col("chance") / (1 - F.col("chance")))
-    ranked = (
-        rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("rank", F.when(F.col("chance") > 0, rank))
-        .withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS))
-    )
-    steps = ranked.where("rank is not null").groupBy("of", "step").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
-    left = F.col("wanted") - F.sum("words").over(Window.partitionBy("of").orderBy("step")) + F.col("words")
-    cuts = steps.withColumn("left", left).where("left > 0 and left <= words").select(F.col("of").alias("cut_of"), F.col("step").alias("cut"), "left")
-    inside = F.sum("size").over(Window.partitionBy("of", "step").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, 0))
-    picked = (
-        ranked.withColumn("inside", inside)
-        .join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left")
-        .withColumn("picked", F.coalesce((F.col("step") < F.col("cut")) | ((F.col("step") == F.col("cut")) & (F.col("inside") <= F.col("left"))), F.lit(False)))
-        .select("id", "source", "size", "source_size", "target", "whole", "wanted", "rank", "picked")
-        .checkpoint()
-    )
-    gaps = picked.groupBy("source").agg((F.first("wanted") - F.sum(F.when(F.col("picked"), F.col("size")).otherwise(0))).alias("gap")).withColumnRenamed("source", "of")
-    # Of the documents left over, the best ranked few of every size go on to fill the gap, largest first.
-    spare = (
-        picked.where("not picked and rank is not null and size > 0")
-        .join(gaps, F.col("source").eqNullSafe(F.col("of")))
-        .where("size <= gap")
-        .groupBy("of", "gap", F.floor(F.log2("size")).alias("class"), F.pmod(F.xxhash64("id"), F.lit(SPARES)).alias("part"))
-        .agg(F.min(F.struct("rank", "size", "id")).alias("best"))
-        .groupBy("of", "gap")
-        .agg(F.sort_array(F.collect_list(F.struct("best.size", "best.id")), asc=False).alias("spare"))
-    )
-    fit = """aggregate(spare, struct(gap as gap, cast(array() as array<bigint>) as ids),
-        (a, x) -> if(x.size <= a.gap, struct(a.gap - x.size as gap, concat(a.ids, array(x.id)) as ids), a)).ids"""
-    last = spare.select("of", F.explode(F.expr(fit)).alias("last"))
-    added = F.col("last").isNotNull() & ~F.col("picked")
-    copies = F.col("whole") + F.col("picked").cast("long") + added.cast("long")
-    return picked.join(last, (F.col("id") == F.col("last")) & F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", copies.alias("copies")
+    # Rows that only differ in their number are alike in the result too, so it doesn't depend on the numbering.
+    place = F.when((F.col("chance") > 0) & (F.col("size") > 0), F.struct(rank.alias("rank"), "id", "size", "row"))
+    placed = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("place", place)
+    step = F.floor(F.col("place.rank") / (1 + F.col("place.rank")) * STEPS)
+    ranked = placed.where("place is not null").select("of", "place", step.alias("step"), "size").checkpoint()
+    runs = _runs(ranked, plan.where("chance > 0 and gap > 0").select("of", "gap")).withColumnRenamed("of", "run_of")
+    taken = F.expr("exists(runs, x -> size <= x.gap and (x.after is null or place > x.after) and (x.until is null or place < x.until))")
+    return placed.join(runs, F.col("of").eqNullSafe(F.col("run_of")), "left").select(
+        F.col("id").alias(id_col), "source", "size", "source_size", "target", (F.col("whole") + F.coalesce(taken, F.lit(False)).cast("long")).alias("copies")
     )

@@ -113,6 +113,15 @@ def test_mix_meets_targets(docs, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_mix_passes_over_a_document_too_large_for_the_rest(spark):
+    sizes = [5000] + [10] * 500
+    rows = [(k, "w " * n, "a") for k, n in enumerate(sizes)] + [(k, "w " * 100, "b") for k in range(1000, 1100)]
+    for seed in range(3):
+        found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 3), seed=seed).where("source = 'a'").collect()
+        assert found[0]["target"] == pytest.approx(5000)
+        assert sum(r["copies"] * r["size"] for r in found) == 5000
+
+
 def test_fillings_reach_the_least_number_of_sequences():
     assert sum(times for times, _ in fillings_for({6: 2, 4: 2, 5: 2, 3: 2, 2: 1}, 10)) == 4
     assert fillings_for({}, 10) == []
