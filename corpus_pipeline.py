@@ -14,11 +14,18 @@ from ridelake.llm.packing import pack_documents
 from ridelake.llm.queries import tokenizer_path
 from ridelake.llm.substrings import remove_repeats
 
+#: Documents without an id are numbered from here on, far above ids that count from 0.
+FIRST_NUMBER = 1 << 62
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language, labelled with it where they had no label; those without letters or unlike any language go."""
+    """Documents in a known language, labelled with it where they had no label; those without letters or unlike any language go.
+
+    A document without an id gets a number of its own: later stages tell documents apart by their ids.
+    """
     found = identify_languages(docs, fit_languages(docs)).where("not lang_rejected")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    number = F.monotonically_increasing_id() + F.lit(FIRST_NUMBER)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).withColumn("doc_id", F.coalesce("doc_id", number)).select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
