@@ -19,7 +19,7 @@ from ridelake.llm.words import text_bytes
 
 #: N-grams are hashed to so many dimensions.
 DIMENSIONS = 4096
-#: Centroids are fitted on about so many texts of each language, chosen by a hash of the text.
+#: Centroids are fitted on about so many different texts of each language, chosen by a hash of the text.
 FIT_TEXTS = 2000
 CENTROIDS = 4
 #: A text is rejected below this share of the similarity that its centroid's own texts have on average.
@@ -92,15 +92,16 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learns from texts with a language. Rows without either are left out; without any rows all texts are rejected.
 
-    How common each n-gram is comes from all texts, the centroids from FIT_TEXTS texts a language.
+    How common each n-gram is comes from all texts, the centroids from about FIT_TEXTS different texts a language, or all if it has fewer.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     frequency = {r["dimension"]: r["texts"] for r in known.select("text").mapInArrow(_document_frequency, "dimension int, texts long").groupBy("dimension").agg(F.sum("texts").alias("texts")).collect()}
     total = frequency.get(-1, 0)
     idf = np.log((1 + total) / (1 + np.array([frequency.get(k, 0) for k in range(DIMENSIONS)]))).astype(np.float32) + np.float32(0.1)
-    share = known.groupBy("lang").count().select(F.col("lang").alias("of"), (F.lit(FIT_TEXTS) / F.col("count")).alias("share"))
+    # Copies of a text are chosen together or not at all and fitted as one, so they count once in the share too.
+    kinds = known.select("lang", F.xxhash64("text").alias("text")).distinct()
+    share = kinds.groupBy("lang").count().select(F.col("lang").alias("of"), (F.lit(FIT_TEXTS) / F.col("count")).alias("share"))
     chosen = known.join(F.broadcast(share), F.col("lang") == F.col("of")).where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < F.col("share"))
-    # Copies of a text are chosen together or not at all; as one row they can't outgrow the sample.
     rows = chosen.select("lang", "text").distinct().groupBy("lang").applyInArrow(_clustered(idf), "lang string, centroid array<float>, likeness double").collect()
     rows.sort(key=lambda r: (r["lang"], r["centroid"]))
     return LanguageModel(

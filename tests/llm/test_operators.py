@@ -159,6 +159,14 @@ def test_languages(spark, empty):
     assert {r["lang_pred"] for r in identify_languages(asked, fit_languages(empty)).collect()} == {"und"}
 
 
+def test_a_language_of_many_copies_is_learned_from_its_other_texts(spark):
+    draw = random.Random(8)
+    rows = [("the of and with", "aa")] * 100 + [(" ".join(draw.choices(["über", "jetzt", "nicht", "zwölf"], k=9)), "bb") for _ in range(50)]
+    known = spark.createDataFrame(rows, "text string, lang string")
+    copies = spark.range(400_000).select(F.lit("straße").alias("text"), F.lit("bb").alias("lang"))
+    assert set(fit_languages(known.union(copies)).languages) == {"aa", "bb"}
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(40, 8))
