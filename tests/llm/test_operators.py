@@ -167,6 +167,21 @@ def test_a_language_of_many_copies_is_learned_from_its_other_texts(spark):
     assert set(fit_languages(known.union(copies)).languages) == {"aa", "bb"}
 
 
+def test_texts_of_a_language_not_learned_are_rejected(spark):
+    """Invented words of three languages, each from syllables of its own with some in common."""
+    draw = random.Random(9)
+    common = ["re", "an", "ti", "es"]
+    syllables = {"aa": ["tho", "ing", "wh", "ly", "ed"], "bb": ["sch", "ung", "ei", "ge", "zu"], "cc": ["ção", "lh", "qu", "os", "um"]}
+    words = {lang: ["".join(draw.choices(own + common, k=draw.randint(1, 4))) for _ in range(400)] for lang, own in syllables.items()}
+    text = lambda lang, n: " ".join(draw.choices(words[lang], k=n))
+    known = spark.createDataFrame([(text(lang, draw.randint(5, 300)), lang) for lang in ("aa", "bb") for _ in range(200)], "text string, lang string")
+    asked = [(lang, n, text(lang, n)) for lang in words for n in (4, 200) for _ in range(50)]
+    found = identify_languages(spark.createDataFrame(asked, "lang string, n int, text string"), fit_languages(known)).collect()
+    rejected = Counter((r["lang"], r["n"]) for r in found if r["lang_rejected"])
+    assert rejected["cc", 200] >= 48
+    assert all(rejected[lang, n] <= 2 for lang in ("aa", "bb") for n in (4, 200))
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(40, 8))
