@@ -168,10 +168,10 @@ def test_a_language_of_many_copies_is_learned_from_its_other_texts(spark):
 
 
 def test_texts_of_a_language_not_learned_are_rejected(spark):
-    """Invented words of three languages, each from syllables of its own with some in common."""
+    """Invented words of three languages, the third from syllables that the others have too."""
     draw = random.Random(9)
     common = ["re", "an", "ti", "es"]
-    syllables = {"aa": ["tho", "ing", "wh", "ly", "ed"], "bb": ["sch", "ung", "ei", "ge", "zu"], "cc": ["ção", "lh", "qu", "os", "um"]}
+    syllables = {"aa": ["tho", "ing", "wh", "ly", "ed"], "bb": ["sch", "ung", "ei", "ge", "zu"], "cc": ["ing", "ly", "ei", "ge", "um"]}
     words = {lang: ["".join(draw.choices(own + common, k=draw.randint(1, 4))) for _ in range(400)] for lang, own in syllables.items()}
     text = lambda lang, n: " ".join(draw.choices(words[lang], k=n))
     known = spark.createDataFrame([(text(lang, draw.randint(5, 300)), lang) for lang in ("aa", "bb") for _ in range(200)], "text string, lang string")
