@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.alignment import align_tokens
+from ridelake.llm.digests import deduplicate_load
 from ridelake.llm.hmm import score_texts
 from ridelake.llm.language import fit_languages, identify_languages
 from ridelake.llm.minhash import near_duplicates
@@ -16,6 +18,7 @@ from ridelake.llm.pivots import near_vectors
 from ridelake.llm.rules import fit_quality, statistics
 from ridelake.llm.substrings import remove_repeats
 from ridelake.llm.urls import Rule, filter_urls
+from ridelake.session import new_work_folder
 
 URL_RULES = (
     Rule("org", "/", "allow"),
@@ -35,8 +38,8 @@ def in_fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == 0
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +96,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     score = fit_quality(docs.where("not held_out").join(labels, "doc_id"), list(figures))
     return docs.select("doc_id", "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a sentence-piece model cover every document."""
+    found = align_tokens(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts, found by loading all of them into a new digest index."""
+    place = new_work_folder(spark, "digests")
+    found = deduplicate_load(table(spark, folder, "documents"), place.rsplit("/", 1)[1].replace("-", "_"), place)
+    return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
