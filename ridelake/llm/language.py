@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.llm.words import text_bytes
+from ridelake.llm.words import in_slices, text_bytes
 
 #: N-grams are hashed to so many dimensions.
 DIMENSIONS = 4096
@@ -164,36 +164,37 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     return LanguageModel(languages.tolist(), centroids, _floors(compared, languages), idf)
 
 
-def _predicted(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _predicted(model: LanguageModel, text_at: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the model's columns to batches whose last column says whether the text, in column text_at, has a letter."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 1024):
-                batch = whole.slice(at, 1024)
-                text, has_letter = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
-                if model.languages:
-                    texts = list(text_bytes(text))
-                    likeness = _vectors(texts, model.idf) @ model.centroids.T
-                    size = np.array([min(max(len(x).bit_length() - 1, 0), LENGTHS - 1) for x in texts])
-                    near = likeness.argmax(axis=1)
-                    score = np.clip(likeness[np.arange(len(near)), near], 0, 1).astype(float) * has_letter
-                    rejected = ~has_letter | (score < model.floors[near, size])
-                    names = [model.languages[k] if letter else "und" for k, letter in zip(near, has_letter, strict=True)]
-                else:
-                    score, rejected, names = np.zeros(len(batch)), np.ones(len(batch), dtype=bool), ["und"] * len(batch)
-                new = [pa.array(names, pa.string()), pa.array(score), pa.array(rejected)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *new], [*batch.schema.names[:-2], "lang_pred", "lang_score", "lang_rejected"])
+        for batch in in_slices(batches):
+            has_letter = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
+            if model.languages:
+                texts = list(text_bytes(batch.column(text_at)))
+                likeness = _vectors(texts, model.idf) @ model.centroids.T
+                size = np.array([min(max(len(x).bit_length() - 1, 0), LENGTHS - 1) for x in texts])
+                near = likeness.argmax(axis=1)
+                score = np.clip(likeness[np.arange(len(near)), near], 0, 1).astype(float) * has_letter
+                rejected = ~has_letter | (score < model.floors[near, size])
+                names = [model.languages[k] if letter else "und" for k, letter in zip(near, has_letter, strict=True)]
+            else:
+                score, rejected, names = np.zeros(len(batch)), np.ones(len(batch), dtype=bool), ["und"] * len(batch)
+            new = [pa.array(names, pa.string()), pa.array(score), pa.array(rejected)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], [*batch.schema.names[:-1], "lang_pred", "lang_score", "lang_rejected"])
 
     return run
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Adds lang_pred, lang_score (0 to 1) and lang_rejected to every row; columns of these names are replaced.
+    """Adds lang_pred, lang_score (0 to 1) and lang_rejected to every row; other columns of these names are replaced.
 
     The language is that of the nearest centroid, also for a text rejected for its distance. It is
     `und`, with score 0 and rejected, if the text is null or has no letter.
     """
     new = {"lang_pred": T.StringType(), "lang_score": T.DoubleType(), "lang_rejected": T.BooleanType()}
     kept = [field for field in docs.schema if field.name not in new]
-    text, letter = F.col(text_col).alias("text to read"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("has a letter")
+    letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("has a letter")
     schema = T.StructType([*kept, *(T.StructField(name, kind) for name, kind in new.items())])
-    return docs.select(*(docs[field.name] for field in kept), text, letter).mapInArrow(_predicted(model), schema)
+    text_at = [field.name for field in kept].index(text_col)
+    return docs.select(*(docs[field.name] for field in kept), letter).mapInArrow(_predicted(model, text_at), schema)

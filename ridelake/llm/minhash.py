@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
-from ridelake.llm.words import mix, shingle_sets
+from ridelake.llm.words import in_slices, mix, shingle_sets
 
 #: Signature coordinates in a band.
 ROWS = 5
@@ -82,7 +82,7 @@ def _signed(width: int, bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
 def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = pa.array([own.tobytes() for own in shingle_sets(batch.column(1), width)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
 

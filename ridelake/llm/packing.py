@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.words import in_slices
+
 #: Words whose ids a task remembers.
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 17
 #: Words that go to the tokenizer together; what it returns for each takes far more memory than the ids.
 AT_ONCE = 4096
 #: Pieces of one length are numbered in groups of about so many.
@@ -70,7 +72,7 @@ def _tokenised(tokenizer: str, end_id: int, size: int, with_ids: bool) -> Callab
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _Encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encoder.encoded((text.as_py() or "").encode()) + end

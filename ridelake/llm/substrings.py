@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.llm.words import hashed_words, mix, runs_of
+from ridelake.llm.words import hashed_words, in_slices, mix, runs_of
 
 SEED_WORDS = 6
 
@@ -75,7 +75,7 @@ def _windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     """Hashes of the listed windows of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             spans = batch["spans"]
             for block in hashed_words(batch.column(1)):
                 hashes, ids, starts = [], [], []
@@ -96,7 +96,7 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     """Takes the words of repeated windows, with the space before them, out of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts, totals, gone = [], [], []
             for block in hashed_words(batch.column(1)):
                 for k, (a, b) in enumerate(itertools.pairwise(block.bounds.tolist())):
