@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.language import fit_languages, identify_languages
@@ -14,18 +14,35 @@ from ridelake.llm.packing import pack_documents
 from ridelake.llm.queries import tokenizer_path
 from ridelake.llm.substrings import remove_repeats
 
-#: Documents without an id are numbered from here on, far above ids that count from 0.
+#: Documents without an id of their own are numbered from here on, far above ids that count from 0.
 FIRST_NUMBER = 1 << 62
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language, labelled with it where they had no label; those without letters or unlike any language go.
+def _rows(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage works on, and the whole of the others in one, where no name clashes."""
+    return docs.select(*used, F.struct(*(docs[x] for x in docs.columns if x not in used)).alias("others"))
+
+
+def _columns(rows: DataFrame, names: list[str], **used: str | Column) -> DataFrame:
+    """The documents' columns again."""
+    return rows.select(*((F.col(used[x]) if isinstance(used[x], str) else used[x]).alias(x) if x in used else rows["others"][x].alias(x) for x in names))
+
 
-    A document without an id gets a number of its own: later stages tell documents apart by their ids.
-    """
-    found = identify_languages(docs, fit_languages(docs)).where("not lang_rejected")
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """A document without an id, or with one that others have too, gets a number of its own: later stages tell documents apart by their ids."""
     number = F.monotonically_increasing_id() + F.lit(FIRST_NUMBER)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).withColumn("doc_id", F.coalesce("doc_id", number)).select(docs.columns)
+    shared = docs.groupBy(F.col("doc_id").alias("shared")).count().where("shared is not null and count > 1").select("shared")
+    if shared.isEmpty():  # without repeats, no text has to be shuffled
+        return docs.withColumn("doc_id", F.coalesce("doc_id", number))
+    found = docs.join(shared, docs["doc_id"] == shared["shared"], "left")
+    own = F.when(shared["shared"].isNull(), docs["doc_id"])
+    return found.select(*(F.coalesce(own, number).alias(x) if x == "doc_id" else docs[x] for x in docs.columns))
+
+
+def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents in a known language, labelled with it where they had no label; those without letters or unlike any language go."""
+    found = identify_languages(_rows(_with_own_ids(docs), "doc_id", "text", "lang"), fit_languages(docs)).where("not lang_rejected")
+    return _columns(found, docs.columns, doc_id="doc_id", text="text", lang=F.coalesce("lang", "lang_pred"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,14 +53,14 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 50 words or more that occur earlier; those with nothing left go."""
-    done = remove_repeats(docs, length=50).where("n_removed = 0 or n_removed < n_words")
-    return done.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    done = remove_repeats(_rows(docs, "doc_id", "text"), length=50).where("n_removed = 0 or n_removed < n_words")
+    return _columns(done, docs.columns, doc_id="doc_id", text="text", n_chars=F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.expr("sequence(1, cast(copies as int))")).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.expr("sequence(1, cast(copies as int))")))
+    return docs.join(copies, "doc_id").select(*(docs[x] for x in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
