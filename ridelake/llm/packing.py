@@ -201,7 +201,7 @@ def _dealt(slots: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]],
                 # Pieces of one length in a filling: all sequences get their first one, then their second one.
                 turn, place = np.divmod(number[own] - low[at], times[at])
                 sequence[own], offset[own] = first[at] + place, base[at] + turn * x
-            kept = ["id", "piece", "start", "length", "ids_crc32", "ids"]
+            kept = ["id", "piece", "start", "length", "ids_crc32", "row"]
             yield pa.RecordBatch.from_arrays([*(batch[x] for x in kept), pa.array(sequence), pa.array(offset)], [*kept, "sequence_id", "offset"])
 
     return run
@@ -220,6 +220,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     pieces = (
         docs.select(F.col(id_col).cast("long"), text_col)
         .mapInArrow(_tokenised(tokenizer, end_id, size, with_ids), "id long, piece int, start long, length long, ids_crc32 long, ids binary")
+        .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
     lengths = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
@@ -233,12 +234,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
             base += n * x
         sequences += times
     group = F.pmod(F.xxhash64("id", "piece"), F.ceil(F.col("count") / GROUP_ROWS)).cast("int")
-    grouped = pieces.join(pieces.groupBy("length").count(), "length").withColumn("group", group)
+    # A length is at most that of a sequence, so its counts are few. The ids stay where they are until all places are known.
+    grouped = pieces.drop("ids").join(F.broadcast(pieces.groupBy("length").count()), "length").withColumn("group", group)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     starts = grouped.groupBy("length", "group").agg(F.count("*").alias("count")).select("length", "group", before.alias("before"))
     number = F.col("before") + F.row_number().over(Window.partitionBy("length", "group").orderBy("id", "piece")) - 1
     dealt = grouped.drop("count").join(starts, ["length", "group"]).withColumn("number", number.cast("long"))
-    out = "id long, piece int, start long, length long, ids_crc32 long, ids binary, sequence_id long, offset long"
+    out = "id long, piece int, start long, length long, ids_crc32 long, row long, sequence_id long, offset long"
     arrays = {x: np.array(rows, dtype=np.int64) for x, rows in slots.items()}
     placed = dealt.mapInArrow(_dealt(arrays), out).withColumnRenamed("id", id_col)
-    return placed if with_ids else placed.drop("ids")
+    return (placed.join(pieces.select("row", "ids"), "row") if with_ids else placed).drop("row")
