@@ -9,7 +9,10 @@ write below the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.operators.scope import Scope, apply_scope
 from ridelake.operators.zones import zones_from_lookup
@@ -25,7 +28,7 @@ from ridelake.plans import redelivery as R
 from ridelake.schema import MANIFEST_COLUMNS
 from ridelake.session import new_work_folder
 from ridelake.sources.landings import current_landings as current_landing_log
-from ridelake.store.ingest import IngestStopped, arrival_order, landing_rows
+from ridelake.store.ingest import IngestStopped, arrival_order, import_history, import_together, landing_rows
 from ridelake.store.ingest import ingest_months as _ingest
 from ridelake.store.tripstore import TripStore
 
@@ -315,6 +318,28 @@ def loaded_store(spark, root) -> TripStore:
     return store
 
 
+def parallel_imports(spark, root, workers: int = 2, store: TripStore | None = None):
+    """Import all landings by several jobs that start together on one store, and write down what became of each landing."""
+    store, data = store or new_store(spark, "imports"), landed(spark, root)
+    with ThreadPoolExecutor(workers) as pool:
+        for run in [pool.submit(import_together, TripStore(spark, store.root), data) for _ in range(workers)]:
+            run.result()
+    folder = new_work_folder(spark, "import-history")
+    import_history(store, data.landed_files).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def compact_store(spark, root):
+    """Load all landings, merge the store's files and remove those of superseded loads; trips that readers see and trips on disk, per service and month."""
+    store, data = loaded_store(spark, root), landed(spark, root)
+    store.compact()
+    months = current_landing_log(data.landed_files).select("service", F.col("file_month").alias("source_month")).distinct()
+    seen = store.trips().groupBy("service", "source_month").agg(F.count("*").alias("trips"))
+    keys = ["service", "source_month"]
+    found = months.join(seen, keys, "left").join(store.stored_rows(), keys, "left")
+    return found.select(*keys, *(F.coalesce(x, F.lit(0)).alias(x) for x in ("trips", "stored_rows")))
+
+
 def normalised_trips(spark, root):
     """The cleaned trip table, written partitioned by service and source month, read back."""
     return loaded_store(spark, root).trips()
@@ -332,8 +357,6 @@ def load_zones(spark, root):
 def replace_slice(spark, root, delivery_id: int | None = None):
     """Load landing ``delivery_id`` again over a loaded table (default: the
     smallest delivery of a unit landed more than once) and return its unit's rows."""
-    from pyspark.sql import functions as F
-
     from ridelake.sources.landings import current_landings as cur
 
     data = landed(spark, root)

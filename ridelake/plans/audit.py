@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import pct, pickup_date, ratio, round_half_away as R
@@ -23,16 +23,14 @@ def load_audit(landings: DataFrame, current_rows: DataFrame) -> DataFrame:
 
 
 def import_throughput(manifest: DataFrame) -> DataFrame:
-    """Per loaded unit: kept and dropped rows, and the rows per second of the job that
-    loaded it, together with the other units of that job."""
-    job = Window.partitionBy("loaded_at", "seconds")
+    """Per loaded unit: kept and dropped rows, and kept rows per second of its load."""
     return manifest.select(
         "service",
         "month",
         "chunk",
         "loaded_rows",
         (F.col("raw_rows") - F.col("loaded_rows")).alias("dropped"),
-        R(ratio(F.sum("loaded_rows").over(job), F.col("seconds")), 0).alias("rows_per_sec"),
+        R(ratio(F.col("loaded_rows"), F.col("seconds")), 0).alias("rows_per_sec"),
     )
 
 

@@ -96,9 +96,10 @@ def month_grid(spark: SparkSession, params: EvidenceParams) -> DataFrame:
 # ---------------------------------------------------------------- trip aggregate
 
 
-def evidence_cells(trips: DataFrame, services=SERVICES, months: list[dt.date] | None = None) -> DataFrame:
+def evidence_cells(trips: DataFrame, services=SERVICES, months: list[dt.date] | None = None, further: tuple[str, ...] = ()) -> DataFrame:
     """Trips per (service, month = source_month, pickup zone, pickup day, band)
-    with payments and waits of 0..180 minutes; optionally restricted to months.
+    with payments and waits of 0..180 minutes; optionally restricted to months,
+    or apart by further columns.
 
     The month restriction is on ``source_month``, the table's partition column.
     """
@@ -109,6 +110,7 @@ def evidence_cells(trips: DataFrame, services=SERVICES, months: list[dt.date] |
         t = t.filter(F.col("source_month").isin(*months))
     good_wait = F.col("wait_min").between(F.lit(0.0), F.lit(180.0))
     return t.groupBy(
+        *further,
         "service",
         F.col("source_month").alias("month"),
         F.col("pu_location_id").alias("zone_id"),

@@ -95,6 +95,9 @@ MANIFEST = StructType(
         StructField("sequence", LongType(), True),
         StructField("load_id", StringType(), False),
         StructField("loaded_at", TimestampType(), False),
+        StructField("job", StringType(), False),
+        StructField("landed_at", TimestampNTZType(), True),
+        StructField("landed_id", LongType(), True),
     ]
 )
 MANIFEST_COLUMNS = [

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ridelake import jobs
 from ridelake.functions import pct, round_half_away
+from ridelake.plans import evidence as E
 from ridelake.plans import trips as T
 from ridelake.plans.audit import load_audit
-from ridelake.schema import MANIFEST_COLUMNS
+from ridelake.schema import MANIFEST_COLUMNS, EvidenceParams
 from ridelake.sources.landings import current_landings
 from ridelake.store.ingest import IngestStopped, arrival_order, ingest_months, landing_rows
 from tests.compare import assert_same_rows, rows_of_spark
@@ -122,13 +123,14 @@ def test_a_failing_landing_and_a_missing_lookup_stop_nothing_else(spark, sf001,
     data = replace(jobs.landed(spark, sf001), read_zones=missing)
     bad = next(x for x in arrival_order(data.landed_files) if x.service == "green").delivery_id
     store = _store(spark, "t-fail")
-    load = store.replace_unit
+    load = store.replace_units
 
-    def refuse(*_):
-        raise RuntimeError("the job failed")
+    def refuse(landings, *rest):
+        if bad in {x.delivery_id for x in landings}:
+            raise RuntimeError("the job failed")
+        return load(landings, *rest)
 
     monkeypatch.setattr(store, "replace_units", refuse)
-    monkeypatch.setattr(store, "replace_unit", lambda x, *rest: refuse() if x.delivery_id == bad else load(x, *rest))
     status = {r["delivery_id"]: r["status"] for r in ingest_months(store, data).collect() if r["service"] in ("yellow", "green", "fhvhv")}
     assert status.pop(bad) == "error" and set(status.values()) == {"done"}
 
@@ -150,3 +152,95 @@ def test_audit_has_months_whose_landing_is_empty(spark, sf001):
 def test_percentages_round_halves_up(spark):
     row = spark.range(1).select(round_half_away(pct(F.lit(23), F.lit(80)), 1).alias("x")).first()
     assert row["x"] == 28.8
+
+
+def _merged(store, **hooks):
+    """Compacts and returns trips seen and trips on disk."""
+    store.compact(**hooks)
+    return store.trips().count(), store.stored_rows().agg(F.sum("stored_rows")).first()[0]
+
+
+def test_compaction_merges_files_removes_old_loads_and_keeps_trips(spark, sf001):
+    data = jobs.landed(spark, sf001)
+    store = _store(spark, "t-compact")
+    ingest_months(store, data).collect()
+    trips, manifest = rows_of_spark(store.trips()), rows_of_spark(store.manifest())
+    assert store.stored_rows().agg(F.sum("stored_rows")).first()[0] > len(trips)
+
+    def stop():
+        raise IngestStopped
+
+    try:
+        _merged(store, before_commit=stop)
+    except IngestStopped:
+        pass
+    assert_same_rows(rows_of_spark(store.trips()), trips)
+    reader = store.on_trips(lambda t: (t, t.count()))[1]
+    assert reader == len(trips)
+    assert _merged(store) == (len(trips), len(trips))
+    assert_same_rows(rows_of_spark(store.trips()), trips)
+    assert_same_rows(rows_of_spark(store.manifest()), manifest)
+    files = sorted(store.trips().inputFiles())
+    months = {tuple(x.split("/")[-4:-2]) for x in files}
+    assert len({x.rsplit("/", 1)[0] for x in files}) == len(months)
+    assert _merged(store) == (len(trips), len(trips)) and sorted(store.trips().inputFiles()) == files
+    # A unit that is replaced later leaves the merged files, and the next run cleans up after it.
+    order = arrival_order(data.landed_files)
+    old = next(x for x in order if x.service == "green")
+    store.replace_unit(old, landing_rows(data, old).limit(5))
+    left = store.trips().count()
+    assert left == store.manifest().agg(F.sum("loaded_rows")).first()[0] < len(trips)
+    assert _merged(store) == (left, left)
+
+
+def test_a_reader_goes_on_while_files_are_removed(spark, sf001):
+    store = _store(spark, "t-reader")
+    ingest_months(store, jobs.landed(spark, sf001)).collect()
+    calls = []
+
+    def count(trips):
+        if not calls:  # the files go between the look at the manifest and the scan
+            calls.append(1)
+            store.compact()
+        return trips.count()
+
+    assert store.on_trips(count) == store.manifest().agg(F.sum("loaded_rows")).first()[0]
+
+
+def test_imports_that_run_together_load_each_landing_once(spark, sf001):
+    data = jobs.landed(spark, sf001)
+    histories = []
+    for workers in (1, 3):
+        store = _store(spark, "t-together")
+        histories.append(rows_of_spark(jobs.parallel_imports(spark, sf001, workers, store)))
+        known = data.landed_files.where(F.col("service").isin("yellow", "green", "fhvhv")).count()
+        assert store.manifest_log().count() == known
+        assert_same_rows(rows_of_spark(store.trips()), rows_of_spark(T.raw_relation(data)))
+    assert_same_rows(*histories)
+    assert_same_rows(rows_of_spark(jobs.parallel_imports(spark, sf001, 2, store)), histories[0])
+    current = {r["delivery_id"] for r in current_landings(data.landed_files).collect()}
+    assert {r[0] for r in histories[0] if r[4] == "current"} == current
+    assert all((r[4] == "error") == (r[1] not in ("yellow", "green", "fhvhv")) for r in histories[0])
+
+
+def test_a_late_load_of_an_early_landing_changes_no_trips(spark, sf001):
+    data = jobs.landed(spark, sf001)
+    units = {}
+    for x in arrival_order(data.landed_files):
+        units.setdefault((x.service, x.file_month, x.chunk), []).append(x)
+    first, *_, last = next(v for v in units.values() if len(v) > 1 and v[0].service in ("yellow", "green", "fhvhv"))
+    store = _store(spark, "t-late")
+    for x in (last, first):
+        store.replace_units([x], landing_rows(data, x))
+    assert {r["delivery_id"] for r in store.trips().select("delivery_id").distinct().collect()} == {last.delivery_id}
+
+
+def test_evidence_from_summaries_equals_evidence_from_trips(spark, sf001):
+    store = _store(spark, "t-cells")
+    ingest_months(store, jobs.landed(spark, sf001)).collect()
+    params = replace(EvidenceParams(), min_trips=1)
+    inputs = store.evidence_inputs()
+    assert not any("/rows/" in x for x in inputs.cells.inputFiles())
+    from_trips = E.EvidenceInputs.build(store.trips(), store.zones(), store.manifest())
+    for section in (E.zone_band_evidence, E.monthly, E.coverage, E.candidates, E.latest_month_kpis):
+        assert_same_rows(rows_of_spark(section(inputs, params)), rows_of_spark(section(from_trips, params)), tol=1e-6)
