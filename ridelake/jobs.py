@@ -297,6 +297,20 @@ def adhoc_sql(spark, root, sql: str = EXAMPLE_SQL):
     return Q.adhoc_sql(spark, sql, T.raw_relation(data), zones, T.expected_manifest(data))
 
 
+# Every trip with the names of its zones.
+EXPORT_SQL = """
+SELECT t.company, t.pickup_at, p.zone AS origin, p.service_zone, d.zone AS destination, t.total, t.wait_min
+FROM trips t JOIN zones p ON p.location_id = t.pu_location_id JOIN zones d ON d.location_id = t.do_location_id
+"""
+
+
+def export_query_result(spark, root, sql: str = EXPORT_SQL, folder: str | None = None):
+    """Write the whole result of a query as CSV and Parquet to ``folder`` (default: a fresh one); its rows, read from the CSV files."""
+    data = landed(spark, root)
+    zones = zones_from_lookup(data.zone_lookup)
+    return Q.export_query(spark, sql, T.raw_relation(data), zones, T.expected_manifest(data), folder or new_work_folder(spark, "export"))
+
+
 # ---------------------------------------------------------------- loading
 
 

@@ -319,8 +319,8 @@ def economics(trips: DataFrame) -> DataFrame:
         R(pct(F.sum("driver_pay"), F.sum("fare")), 1).alias("driver_pay_pct"),
         R(mean_minutes(F.col("wait_min")), 1).alias("avg_wait_min"),
         R(F.percentile(F.col("wait_min"), 0.9), 1).alias("p90_wait_min"),
-        R(F.lit(100.0) * F.avg((F.col("cbd_fee") > F.lit(0.0)).cast("int")), 1).alias("cbd_fee_pct"),
-        R(F.lit(100.0) * F.avg(F.col("shared").cast("int")), 2).alias("shared_pct"),
+        R(pct(F.count_if(F.col("cbd_fee") > F.lit(0.0)), F.count("cbd_fee")), 1).alias("cbd_fee_pct"),
+        R(pct(F.count_if("shared"), F.count("shared")), 2).alias("shared_pct"),
     )
 
 

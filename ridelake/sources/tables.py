@@ -11,11 +11,23 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RAW_TABLE_OF_SERVICE = {"yellow": "yellow_raw", "green": "green_raw", "fhvhv": "hvfhv_raw"}
 
 
+def parquet_if_any(spark: SparkSession, schema: StructType | str, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class LandedData:
     """Landing log, raw rows per service and the zone lookup."""

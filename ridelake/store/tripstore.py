@@ -32,13 +32,13 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
 from ridelake.operators.cleaning import reject_rule
 from ridelake.operators.zones import zones_from_lookup
 from ridelake.plans.evidence import EvidenceInputs, evidence_cells
 from ridelake.schema import MANIFEST, TRIP_COLUMNS, TRIPS, ZONES, CleaningRules
+from ridelake.sources.tables import parquet_if_any
 from ridelake.store.files import StoreFiles
 
 UNIT_KEY = ["service", "month", "chunk"]
@@ -86,13 +86,7 @@ class TripStore:
         return f"rows/job={load['job']}/kept={str(kept).lower()}/service={load['service']}/source_month={load['month'].isoformat()}/load_id={load['load_id']}"
 
     def _read(self, schema: StructType | str, path: str) -> DataFrame | None:
-        """The Parquet data at ``path``, or None when nothing was written there yet."""
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        return parquet_if_any(self.spark, schema, path)
 
     # ------------------------------------------------------------ zones
 

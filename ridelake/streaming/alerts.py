@@ -1,27 +1,70 @@
 """Demand-spike alerts while trips stream in.
 
-Zone-hour counts run as a stateful streaming aggregation; after each
-micro-batch the updated zone-hours are scored against the leave-one-out
-baseline of their (zone, weekday, hour) slot, using every count seen so far,
-and the ones above the threshold are appended as alerts of that batch.
+Each slot (zone, weekday, hour of day) keeps the counts of its hours as streaming state. A
+micro-batch adds its trips to the hours it touches and scores these against the other hours of the
+slot; those above the threshold are alerts of that batch. Nothing that was written is read again.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ridelake.plans.analyses import anomaly_scores
+from ridelake.functions import hour_of, hour_start, iso_weekday
 from ridelake.schema import AnomalyParams
-from ridelake.streaming.counts import current_values, zone_hour_counts
+from ridelake.sources.tables import parquet_if_any
 
-COUNT_SCHEMA = "pu_location_id smallint, hour_start timestamp_ntz, trips bigint"
 ALERT_SCHEMA = "pu_location_id smallint, hour_start timestamp_ntz, trips bigint, expected double, z_score double, batch_id bigint"
+_SCORES = "pu_location_id smallint, hour_start timestamp_ntz, trips bigint, expected double, z_score double"
+_HOURS = "pu_location_id smallint, hour_start timestamp_ntz, trips bigint"
+_STATE = "hours array<timestamp_ntz>, trips array<bigint>"
+
+
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Trips per zone and hour of each batch of rows, so that few rows are shuffled."""
+    for rows in batches:
+        yield rows.groupby(["pu_location_id", "hour_start"]).size().rename("trips").reset_index()
+
+
+def _scored(params: AnomalyParams, min_z: float) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    def update(slot: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        counts, touched = Counter(dict(zip(*state.get, strict=True)) if state.exists else {}), set()
+        for rows in batches:
+            for hour, n in zip(rows["hour_start"].dt.to_pydatetime(), rows["trips"], strict=True):
+                counts[hour] += int(n)
+                touched.add(hour)
+        state.update((list(counts), list(counts.values())))
+        if len(counts) < max(params.min_slots, 3):
+            return
+        hours = sorted(touched)
+        n, every = np.array([counts[x] for x in hours], dtype=float), np.array(list(counts.values()), dtype=float)
+        others = len(counts) - 1
+        rest, squares = every.sum() - n, (every**2).sum() - n**2
+        expected = rest / others
+        deviation = np.sqrt(np.maximum((squares - rest**2 / others) / (others - 1), 0))
+        score = np.divide(n - expected, deviation, out=np.zeros_like(n), where=deviation > 0)
+        found = pd.DataFrame({"pu_location_id": slot[0], "hour_start": hours, "trips": n.astype(int), "expected": expected, "z_score": score})
+        yield found[(expected >= params.min_expected) & (deviation > 0) & (score >= min_z)]
+
+    return update
+
+
+def scores(trips: DataFrame, params: AnomalyParams = AnomalyParams(), min_z: float = 3.0) -> DataFrame:
+    """Zone-hours that a micro-batch touched and that exceed the other hours of their slot by ``min_z`` deviations."""
+    hours = trips.select("pu_location_id", hour_start(F.col("pickup_at")).alias("hour_start")).where("pu_location_id is not null and hour_start is not null")
+    counts = hours.mapInPandas(_counted, _HOURS).withColumns({"weekday": iso_weekday(F.col("hour_start")), "hour": hour_of(F.col("hour_start"))})
+    slots = counts.groupBy("pu_location_id", "weekday", "hour")
+    return slots.applyInPandasWithState(_scored(params, min_z), _SCORES, _STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def start_alerts(
-    spark: SparkSession,
     trips: DataFrame,
     folder: str,
     checkpoint: str,
@@ -29,34 +72,16 @@ def start_alerts(
     min_z: float = 3.0,
     available_now: bool = True,
 ) -> StreamingQuery:
-    counts_out = f"{folder}/counts"
-    alerts_out = f"{folder}/alerts"
-
-    def score(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{counts_out}/batch_id={batch_id}")
-        now = current_values(spark, counts_out, ["pu_location_id", "hour_start"], COUNT_SCHEMA)
-        touched = batch.select("pu_location_id", "hour_start")
-        scored = anomaly_scores(now, params).join(touched, ["pu_location_id", "hour_start"], "left_semi")
-        alerts = scored.filter(F.col("z") >= F.lit(float(min_z))).select(
-            "pu_location_id",
-            "hour_start",
-            "trips",
-            F.col("mu").alias("expected"),
-            F.col("z").alias("z_score"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        alerts.write.mode("overwrite").parquet(f"{alerts_out}/batch={batch_id}")
-
-    writer = (
-        zone_hour_counts(trips).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(score)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Write the alerts of each micro-batch to a folder of its own, which a repeated batch writes again."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{folder}/alerts/batch={batch_id}")
+
+    writer = scores(trips, params, min_z).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def alerts(spark: SparkSession, folder: str) -> DataFrame:
-    try:
-        return spark.read.schema(ALERT_SCHEMA).parquet(f"{folder}/alerts").drop("batch")
-    except Exception:
-        return spark.createDataFrame([], ALERT_SCHEMA)
+    """All alerts so far; none before the first batch."""
+    found = parquet_if_any(spark, ALERT_SCHEMA, f"{folder}/alerts")
+    return found.drop("batch") if found is not None else spark.createDataFrame([], ALERT_SCHEMA)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions import hour_start, pickup_date
+from ridelake.sources.tables import parquet_if_any
 
 
 def zone_hour_counts(trips: DataFrame) -> DataFrame:
@@ -45,9 +46,8 @@ def start_updates(agg: DataFrame, out: str, checkpoint: str, available_now: bool
 
 def current_values(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
     """Latest value of every key over the written batches."""
-    try:
-        log = spark.read.schema(f"{schema}, batch_id bigint").parquet(out)
-    except Exception:
+    log = parquet_if_any(spark, f"{schema}, batch_id bigint", out)
+    if log is None:
         return spark.createDataFrame([], schema)
     latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1).drop("_r", "batch_id")

@@ -1,7 +1,11 @@
+import datetime as dt
+import itertools
+
 import pytest
 
 from ridelake import jobs
-from ridelake.plans.adhoc import check_select
+from ridelake.plans.adhoc import check_select, export_query
+from tests.compare import assert_same_rows, rows_of_spark
 
 
 @pytest.mark.parametrize("sql", ["DROP TABLE trips", "select 1; select 2", "", "INSERT INTO zones VALUES (1)",
@@ -37,3 +41,33 @@ def test_statements_that_write_or_read_other_files_are_refused(spark, sf001, tmp
 def test_common_table_expressions_and_joins_are_fine(spark, sf001):
     sql = "WITH z AS (SELECT borough FROM zones) SELECT count(*) AS n FROM z JOIN (SELECT DISTINCT borough FROM zones) USING (borough)"
     assert jobs.adhoc_sql(spark, sf001, sql).first()["n"] > 200
+
+
+@pytest.mark.parametrize("sql", [
+    "SELECT reflect('java.lang.Math', 'abs', -5) FROM zones",
+    "WITH a AS (SELECT java_method('java.lang.Math', 'abs', -5) AS x) SELECT x FROM a",
+    "SELECT count(*) FROM zones WHERE zone IN (SELECT try_reflect('java.lang.Math', 'abs', -5))",
+    "SELECT transform(array(1), x -> reflect('java.lang.Math', 'abs', x)) FROM zones",
+    "SELECT system.builtin.reflect('java.lang.Math', 'abs', -5)",
+    "SELECT * FROM range(10)",
+    "SELECT * FROM zones LATERAL VIEW stack(1, 2) s AS x",
+    "SELECT input_file_name() FROM trips",
+    "SELECT " + ", ".join(f"{k} AS c{k}" for k in range(200)) + ", reflect('java.lang.Math', 'abs', -5) FROM zones",
+])
+def test_only_listed_functions_are_called(spark, sf001, sql):
+    with pytest.raises(ValueError, match="function"):
+        jobs.adhoc_sql(spark, sf001, sql)
+
+
+def test_exported_rows_come_back_as_they_were(spark, tmp_path):
+    odd = [None, "", "N/A", " blank ", "\t", 'a "quoted" part', '"', '""', "a,b", "back\\slash", "\\", "end\\", "two\nlines", "cr\r\nlf", "\r", "é 日本", "null", "\\N"]
+    rows = [(k % 3, a, b, dt.datetime(2025, 1, 1, 1, 2, 3, k), None if k % 2 else k / 7) for k, (a, b) in enumerate(itertools.product(odd, odd))]
+    trips = spark.createDataFrame([*rows, rows[5]], "n int, `the text` string, b string, t timestamp_ntz, x double")
+    zones = spark.createDataFrame([(None,), ("",), ("x",)], "zone string")
+    for k, (sql, source) in enumerate([("SELECT * FROM trips", trips), ("SELECT * FROM trips WHERE n > 5", trips.where("n > 5")), ("SELECT zone FROM zones", zones)]):
+        found = export_query(spark, sql, trips, zones, zones, f"{tmp_path}/{k}")
+        assert [(x.name, x.dataType) for x in found.schema] == [(x.name, x.dataType) for x in source.schema]
+        assert_same_rows(rows_of_spark(found), rows_of_spark(source), tol=0)
+        assert_same_rows(rows_of_spark(spark.read.parquet(f"{tmp_path}/{k}/parquet")), rows_of_spark(source), tol=0)
+        files = list((tmp_path / str(k) / "csv").glob("*.csv"))
+        assert files and all(x.read_text().startswith(",".join(source.columns)) for x in files)

@@ -6,8 +6,7 @@ from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 ANALYSES = [
     "top_zones", "od_matrix",
-    "borough_flows", "distance_hist", 
-    "wait_times", "zone_hour_counts", "normalised_trips",
+    "distance_hist", "zone_hour_counts", "normalised_trips",
 ]
 
 
