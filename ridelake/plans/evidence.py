@@ -54,7 +54,7 @@ def validated(params: EvidenceParams, today: dt.date | None = None) -> EvidenceP
 
 def window_months(params: EvidenceParams) -> list[dt.date]:
     end = parse_month(params.end_month)
-    return [add_months(end, -2), add_months(end, -1), end]
+    return [add_months(end, k) for k in range(1 - params.months, 1)]
 
 
 def month_label(c: Column) -> Column:
@@ -299,35 +299,45 @@ CANDIDATE_COLUMNS = [
 ]
 
 
-def _candidate_rows(inputs: EvidenceInputs, params: EvidenceParams) -> DataFrame:
-    spark = inputs.cells.sparkSession
-    m1, m2, m3 = window_months(params)
+def _in_windows(rows: DataFrame, ends: list[dt.date]) -> DataFrame:
+    """Each month's rows once for every three-month window, named by its end month, that the month is part of.
+
+    ``position`` is 0 for the window's first month and 2 for its last.
+    """
+    each = F.transform(F.array(*map(F.lit, range(3))), lambda k: F.struct(F.add_months("month", F.lit(2) - k).alias("end"), k.alias("position")))
+    return rows.select("*", F.inline(each)).where(F.col("end").isin(*ends))
+
+
+def _month_days(month: Column, weekend: Column) -> Column:
+    """Weekdays or weekend days of the month that begins on a day."""
+    return F.size(F.filter(F.sequence(month, F.last_day(month)), lambda day: (F.weekday(day) >= 5) == weekend))
+
+
+def _segment_rows(inputs: EvidenceInputs, params: EvidenceParams, ends: list[dt.date]) -> DataFrame:
+    """The segments of every window with enough trips in its last two months, whether the window is ready or not."""
     cells = zone_band_evidence(inputs, params).filter(
         F.col("zone_id").between(1, params.max_known_zone) & F.col("borough").isin(*params.known_boroughs)
     )
 
-    def in_month(m: dt.date, c: Column) -> Column:
-        return F.sum(F.when(F.col("month") == F.lit(m), c))
+    def in_month(position: int, c: str) -> Column:
+        return F.sum(F.when(F.col("position") == position, F.col(c)))
 
-    per_segment = cells.groupBy("service", "zone_id", "zone", "borough", "weekend", "band").agg(
-        F.coalesce(in_month(m1, F.col("trips")), F.lit(0)).cast("bigint").alias("t1"),
-        F.coalesce(in_month(m2, F.col("trips")), F.lit(0)).cast("bigint").alias("previous_trips"),
-        F.coalesce(in_month(m3, F.col("trips")), F.lit(0)).cast("bigint").alias("current_trips"),
-        in_month(m3, F.col("wait_sum")).alias("w_sum"),
-        in_month(m3, F.col("wait_count")).alias("w_count"),
+    per_segment = _in_windows(cells, ends).groupBy("end", "service", "zone_id", "zone", "borough", "weekend", "band").agg(
+        F.coalesce(in_month(0, "trips"), F.lit(0)).cast("bigint").alias("t1"),
+        F.coalesce(in_month(1, "trips"), F.lit(0)).cast("bigint").alias("previous_trips"),
+        F.coalesce(in_month(2, "trips"), F.lit(0)).cast("bigint").alias("current_trips"),
+        in_month(2, "wait_sum").alias("w_sum"),
+        in_month(2, "wait_count").alias("w_count"),
+    )
+    d1, d2, d3 = (
+        ratio(F.col(trips), _month_days(F.add_months("end", F.lit(k)), F.col("weekend")))
+        for trips, k in (("t1", -2), ("previous_trips", -1), ("current_trips", 0))
     )
-    (n1, wd1, we1), (n2, wd2, we2), (n3, wd3, we3) = (_days(m) for m in (m1, m2, m3))
-
-    def days(wd: int, we: int) -> Column:
-        return F.when(F.col("weekend"), F.lit(we)).otherwise(F.lit(wd))
-
-    d1 = ratio(F.col("t1"), days(wd1, we1))
-    d2 = ratio(F.col("previous_trips"), days(wd2, we2))
-    d3 = ratio(F.col("current_trips"), days(wd3, we3))
     band_label = F.element_at(F.array(*[F.lit(b) for b in TIME_BANDS]), F.col("band") + F.lit(1))
-    rows = per_segment.filter(
+    return per_segment.filter(
         (F.col("previous_trips") >= F.lit(params.min_trips)) & (F.col("current_trips") >= F.lit(params.min_trips))
     ).select(
+        "end",
         "service",
         "zone_id",
         "zone",
@@ -344,7 +354,10 @@ def _candidate_rows(inputs: EvidenceInputs, params: EvidenceParams) -> DataFrame
         R(ratio(F.col("w_sum"), F.col("w_count")), 2).alias("avg_wait_min"),
         "weekend",
     )
-    return _gate(rows, readiness(inputs, params))
+
+
+def _candidate_rows(inputs: EvidenceInputs, params: EvidenceParams) -> DataFrame:
+    return _gate(_segment_rows(inputs, params, [parse_month(params.end_month)]), readiness(inputs, params))
 
 
 def candidates(inputs: EvidenceInputs, params: EvidenceParams) -> DataFrame:
@@ -457,27 +470,30 @@ def loaded_months(manifest: DataFrame) -> list[dt.date]:
 
 def readiness_by_window(inputs: EvidenceInputs, params: EvidenceParams) -> DataFrame:
     """Readiness, complete coverage rows and ranking counts for every end month
-    whose three-month window is fully present in the manifest."""
-    months = set(loaded_months(inputs.manifest))
-    ends = [m for m in sorted(months) if add_months(m, -1) in months and add_months(m, -2) in months]
-    spark = inputs.cells.sparkSession
-    schema = "end_month string, ready boolean, complete_rows bigint, opportunities bigint, declines bigint"
+    whose three-month window is fully present in the manifest.
+
+    All windows are groups of one plan, so it has the same size for any number of months.
+    """
+    months = loaded_months(inputs.manifest)
+    ends = [m for m in months if {add_months(m, -1), add_months(m, -2)} <= set(months)]
     if not ends:
-        return spark.createDataFrame([], schema)
-    parts = []
-    for end in ends:
-        p = replace(params, end_month=end.strftime("%Y-%m"))
-        cov = _coverage_rows(inputs, p).agg(
-            F.bool_and("complete").alias("ready"), F.count_if(F.col("complete")).cast("bigint").alias("complete_rows")
-        )
-        opp = opportunities(inputs, p).agg(F.count("*").alias("opportunities"))
-        dec = declines(inputs, p).agg(F.count("*").alias("declines"))
-        row = cov.withColumn("_k", F.lit(1)).join(opp.withColumn("_k", F.lit(1)), "_k").join(dec.withColumn("_k", F.lit(1)), "_k")
-        parts.append(row.select(F.lit(end.strftime("%Y-%m")).alias("end_month"), "ready", "complete_rows", "opportunities", "declines"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        schema = "end_month string, ready boolean, complete_rows bigint, opportunities bigint, declines bigint"
+        return inputs.cells.sparkSession.createDataFrame([], schema)
+    first, last = months[0], ends[-1]
+    span = replace(params, end_month=last.strftime("%Y-%m"), months=12 * (last.year - first.year) + last.month - first.month + 1)
+    covered = _in_windows(_coverage_rows(inputs, span), ends).groupBy("end").agg(
+        F.bool_and("complete").alias("ready"), F.count_if("complete").alias("complete_rows")
+    )
+    found = _segment_rows(inputs, span, ends).groupBy("end").agg(
+        F.count_if(F.col("daily_delta") > 0).alias("rising"), F.count_if(F.col("daily_delta") < 0).alias("falling")
+    )
+
+    def ranked(count: str) -> Column:
+        return F.when(F.col("ready"), F.least(F.coalesce(count, F.lit(0)), F.lit(params.top))).otherwise(0).cast("bigint")
+
+    return covered.join(found, "end", "left").select(
+        month_label(F.col("end")).alias("end_month"), "ready", "complete_rows", ranked("rising").alias("opportunities"), ranked("falling").alias("declines")
+    )
 
 
 SECTIONS = ("coverage", "monthly", "opportunities", "declines")

@@ -126,9 +126,10 @@ class AnomalyParams:
 
 @dataclass(frozen=True)
 class EvidenceParams:
-    """Scope of the three-month evidence report."""
+    """Scope of the evidence report; its rankings compare the last three months."""
 
     end_month: str = "2025-03"
+    months: int = 3
     services: tuple[str, ...] = SERVICES
     borough: str | None = None
     min_trips: int = 100

@@ -6,6 +6,7 @@
 """
 
 import datetime as dt
+import json
 from dataclasses import replace
 
 import pytest
@@ -111,6 +112,53 @@ def test_borough_restricts_trends_but_not_coverage(seeded):
     assert E.declines(inputs, p).count() == 0
 
 
+def test_all_windows_are_judged_in_one_plan(seeded):
+    trips, zones, manifest = seeded
+    later = manifest.where("month = '2025-03-01'").withColumn("month", F.lit(dt.date(2025, 4, 1)))
+    inputs = E.EvidenceInputs.build(trips, zones, manifest.union(later))
+    got = [tuple(r) for r in E.readiness_by_window(inputs, EvidenceParams()).orderBy("end_month").collect()]
+    assert got == [("2025-03", True, 9, 2, 2), ("2025-04", False, 6, 0, 0)]
+
+    def plan_size(months):
+        more = [manifest.where("month = '2025-03-01'").withColumn("month", F.lit(E.add_months(dt.date(2025, 4, 1), k))) for k in range(months)]
+        together = manifest.sparkSession.createDataFrame([r for x in more for r in x.collect()], manifest.schema)
+        result = E.readiness_by_window(E.EvidenceInputs.build(trips, zones, together), EvidenceParams())
+        return result._jdf.queryExecution().sparkPlan().toString().count("\n")
+
+    assert plan_size(3) == plan_size(12)
+
+
+def test_summaries_of_the_window(seeded):
+    inputs, p = _inputs(seeded), EvidenceParams()
+    assert tuple(E.quality_flags(inputs, p).first()) == (False, False)
+    _, _, manifest = seeded
+    heavy = replace(inputs, manifest=manifest.withColumn("raw_rows", F.when(F.col("service") == "green", F.col("loaded_rows") * 2).otherwise(F.col("raw_rows"))))
+    assert tuple(E.quality_flags(heavy, p).first()) == (False, True)
+    # March: 31 days with 200 trips of each service, 250 of yellow.
+    assert tuple(E.latest_month_kpis(inputs, p).first()) == ("2025-03", 31 * 650, True, 2, 2)
+    loaded = {(r["month"], r["service"]): r for r in E.catalog(manifest).collect()}
+    assert len(loaded) == 9 and {r["default_month"] for r in loaded.values()} == {"2025-03"}
+    assert loaded["2025-03", "yellow"]["loaded_rows"] == 31 * 250
+    assert {(r["service"], r["month"]): (r["files"], r["raw_rows"], r["loaded_rows"]) for r in E.import_manifest(inputs, p).collect()}["green", dt.date(2025, 2, 1)] == (1, 5610, 5600)
+
+
+def test_each_borough_has_its_own_trends(seeded):
+    rows = {(r["borough"], r["service"], r["month"]): r["trips_per_day"] for r in E.evidence_by_borough(_inputs(seeded), EvidenceParams()).collect()}
+    assert len(rows) == 6 * 9
+    assert [rows[b, "yellow", "2025-03"] for b in ("Manhattan", "Brooklyn", "Queens")] == [200.0, 50.0, 0.0]
+
+
+def test_the_report_has_every_section_as_json(seeded, tmp_path):
+    inputs, p = _inputs(seeded), EvidenceParams()
+    report = E.evidence_report(inputs, p).collect()
+    lines = {x: [json.loads(r["row_json"]) for r in report if r["section"] == x] for x in ("scope", "coverage", "monthly", "opportunities", "declines", "warnings")}
+    assert {x: len(rows) for x, rows in lines.items()} == {"scope": 1, "coverage": 9, "monthly": 9, "opportunities": 2, "declines": 2, "warnings": 1}
+    assert lines["opportunities"][0]["zone"] == "Midtown Center" and lines["declines"][0]["avg_wait_min"] is None
+    E.write_json_lines(E.sections(inputs, p), f"{tmp_path}/out")
+    back = {tuple(r) for r in E.read_json_lines(inputs.cells.sparkSession, f"{tmp_path}/out").collect()}
+    assert back == {tuple(r) for r in report if r["section"] not in ("scope", "warnings")}
+
+
 @pytest.mark.parametrize(
     "params",
     [EvidenceParams(services=()), EvidenceParams(services=("taxi",)), EvidenceParams(services=("green", "green")),
