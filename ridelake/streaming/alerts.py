@@ -37,9 +37,9 @@ def _scored(params: AnomalyParams, min_z: float) -> Callable[[tuple, Iterator[pd
     def update(slot: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         counts, touched = Counter(dict(zip(*state.get, strict=True)) if state.exists else {}), set()
         for rows in batches:
-            for hour, n in zip(rows["hour_start"].dt.to_pydatetime(), rows["trips"], strict=True):
-                counts[hour] += int(n)
-                touched.add(hour)
+            for hour, n in zip(rows["hour_start"], rows["trips"], strict=True):
+                counts[hour.to_pydatetime()] += int(n)
+                touched.add(hour.to_pydatetime())
         state.update((list(counts), list(counts.values())))
         if len(counts) < max(params.min_slots, 3):
             return
