@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.words import in_slices
 
-#: Words whose ids a task remembers.
-CACHED_WORDS = 1 << 17
+#: Words whose ids a task remembers: more save time, fewer save memory.
+CACHED_WORDS = 1 << 19
 #: Words that go to the tokenizer together; what it returns for each takes far more memory than the ids.
 AT_ONCE = 4096
 #: Pieces of one length are numbered in groups of about so many.
@@ -40,11 +40,11 @@ _ENDING = re.compile(rb"[.,:;!?](?<=[a-z0-9].)[.,:;!?]*(?!\S)")
 class _Encoder:
     """Ids of texts as bytes of little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, cached_words: int) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.model, self.words = Tokenizer.from_str(tokenizer), {}
+        self.model, self.words, self.cached_words = Tokenizer.from_str(tokenizer), {}, cached_words
         self.vocabulary = self.model.model
 
     def encoded(self, text: bytes) -> bytes:
@@ -52,7 +52,7 @@ class _Encoder:
             text = _ENDING.sub(rb" \g<0>", text.lower())
         words = text.split()
         if new := set(words).difference(self.words):
-            if len(self.words) + len(new) > CACHED_WORDS:
+            if len(self.words) + len(new) > self.cached_words:
                 new, self.words = set(words), {}
             # The tokenizer takes a lower-case word as it is, so its vocabulary alone gives the ids.
             plain = {x for x in new if x.isalpha() and x.islower()}
@@ -67,11 +67,11 @@ class _Encoder:
         return b"".join(map(self.words.__getitem__, words))
 
 
-def _tokenised(tokenizer: str, end_id: int, size: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenised(tokenizer: str, end_id: int, size: int, with_ids: bool, cached_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The pieces of each text. Words between ASCII white space are encoded once and remembered: no token crosses it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _Encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = _Encoder(tokenizer, cached_words), np.array([end_id], dtype="<u4").tobytes()
         for batch in in_slices(batches):
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -207,7 +207,7 @@ def _dealt(slots: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", size: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", size: int = 4096, end_id: int = 1, with_ids: bool = False, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Every document's tokens, ended by `end_id`, placed in as few sequences of `size` tokens as the search finds.
 
     Only longer documents are cut, into pieces of `size` tokens and a rest. Returns a row
@@ -219,7 +219,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
     pieces = (
         docs.select(F.col(id_col).cast("long"), text_col)
-        .mapInArrow(_tokenised(tokenizer, end_id, size, with_ids), "id long, piece int, start long, length long, ids_crc32 long, ids binary")
+        .mapInArrow(_tokenised(tokenizer, end_id, size, with_ids, cached_words), "id long, piece int, start long, length long, ids_crc32 long, ids binary")
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
