@@ -65,7 +65,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document with their places in the training sequences."""
-    return pack_documents(docs, tokenizer_path(), with_ids=True)
+    return pack_documents(docs, tokenizer_path(), with_ids=True, cached_words=1 << 17)
 
 
 STAGES = [
