@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.samples import first_by_hash
 from ridelake.llm.words import hashed_words
 
 STATES = 8
@@ -24,8 +25,10 @@ FREQUENT = 32_000
 PASSES = 3
 #: Texts whose word counts seed the states.
 SEED_TEXTS = 512
-#: In training, longer texts are cut into sequences of so many tokens.
+#: In training, longer texts are cut into sequences of so many tokens, which are worked on side by side.
 SEQUENCE = 128
+#: Products of so many chances are still far from the smallest number.
+STEPS = 16
 #: Tokens that a task works on at a time.
 BLOCK_TOKENS = 1 << 18
 SMOOTHING = 0.1
@@ -91,41 +94,74 @@ def _by_length(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.
     return order, joined[np.argsort(place, kind="stable")], alive
 
 
+def _shares(x: np.ndarray) -> np.ndarray:
+    return x / x.sum(axis=-1, keepdims=True)
+
+
+def _neighbours(model: Hmm, seen: np.ndarray, alive: np.ndarray, rank: np.ndarray, nth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the sequences of a text tell each other: chances of the states before each one, and of all that follows it.
+
+    `nth` numbers the sequences of each text and `rank` gives their places in the order of
+    `alive`, as for the results. What follows the last sequence of a text is all zero.
+    """
+    before, after = np.tile(model.start, (len(nth), 1)), np.zeros((len(nth), STATES))
+    inner = np.append(nth[1:] > 0, False)  # another sequence of the same text follows
+    several = np.sort(rank[inner | (nth > 0)])
+    # For each state before a sequence, the chances of its tokens together with each state after it.
+    through, end = np.tile(np.eye(STATES), (len(several), 1, 1)), 0
+    for step, n in enumerate(alive.tolist()):
+        m = int(np.searchsorted(several, n))
+        if not m:
+            break
+        own = through[:m] * seen[end + several[:m], None]
+        through[:m] = (own.reshape(-1, STATES) @ model.moves).reshape(own.shape)
+        if step % STEPS == STEPS - 1:
+            through[:m] /= through[:m].max(axis=(1, 2), keepdims=True)
+        end += n
+    place = np.searchsorted(several, rank)
+    numbered = np.argsort(nth, kind="stable")
+    rows = np.split(numbered, np.cumsum(np.bincount(nth))[:-1])
+    for some in rows[1:]:
+        before[rank[some]] = _shares(np.einsum("ns,nst->nt", before[rank[some - 1]], through[place[some - 1]]))
+    for some in rows[:0:-1]:
+        later = np.where(inner[some, None], after[rank[some]], 1.0)
+        after[rank[some - 1]] = _shares(np.einsum("nst,nt->ns", through[place[some]], later))
+    return before, after
+
+
 def _expected(model: Hmm) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Expected counts of one task: rows for symbols, then at -1 - k moves from state k, then at -1 - STATES first states."""
+    """Expected counts of one task: rows for symbols, then at -1 - k moves from state k, then at -1 - STATES first states.
+
+    Counts are those of whole texts, also where these are cut into sequences.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         emitted, moved, begun = np.zeros_like(model.emits), np.zeros_like(model.moves), np.zeros_like(model.start)
         for texts in _texts(batches):
-            _, symbols, alive = _by_length([x[k : k + SEQUENCE] for x in texts for k in range(0, len(x), SEQUENCE)])
+            order, symbols, alive = _by_length([x[k : k + SEQUENCE] for x in texts for k in range(0, len(x), SEQUENCE)])
+            nth, rank = np.concatenate([np.arange(-(-len(x) // SEQUENCE)) for x in texts]), np.argsort(order)
             ends = np.cumsum(alive)
             seen, ahead = model.emits[symbols], np.empty((len(symbols), STATES))
-            prior = np.broadcast_to(model.start, (alive[0], STATES))
+            before, after = _neighbours(model, seen, alive, rank, nth)
+            prior = before
             for n, end in zip(alive, ends, strict=True):
-                own = prior[:n] * seen[end - n : end]
-                own /= own.sum(axis=1, keepdims=True)
-                ahead[end - n : end] = own
+                ahead[end - n : end] = own = _shares(prior[:n] * seen[end - n : end])
                 prior = own @ model.moves
-            back = np.ones((0, STATES))
-            for k in range(len(alive) - 1, -1, -1):
-                n, end = alive[k], ends[k]
-                behind = np.ones((n, STATES))
-                if len(back):
-                    behind[: len(back)] = back @ model.moves.T
-                    m = len(back)
-                    now = ahead[end - n : end - n + m]
-                    weight = (now * behind[:m]).sum(axis=1, keepdims=True)
-                    moved += (now / weight).T @ back * model.moves
-                state = ahead[end - n : end] * behind
-                back = seen[end - n : end] * behind
-                back /= back.sum(axis=1, keepdims=True)
-                ahead[end - n : end] = state / state.sum(axis=1, keepdims=True)
-            begun += ahead[: alive[0]].sum(axis=0)
+            # By state of the token at hand: the chance of all that follows. `after` has it by state of the next token.
+            behind = np.where(after.any(axis=1, keepdims=True), after @ model.moves.T, 1.0)
+            for n, end in zip(alive[::-1], ends[::-1], strict=True):
+                state = ahead[end - n : end] * behind[:n]
+                total = state.sum(axis=1, keepdims=True)
+                moved += (ahead[end - n : end] / total).T @ after[:n]
+                ahead[end - n : end] = state / total
+                after[:n] = _shares(seen[end - n : end] * behind[:n])
+                behind[:n] = after[:n] @ model.moves.T
+            begun += ahead[rank[nth == 0]].sum(axis=0)
             for k in range(STATES):
                 emitted[:, k] += np.bincount(symbols, weights=ahead[:, k], minlength=len(emitted))
         some = np.flatnonzero(emitted.sum(axis=1))
         keys = np.concatenate((some, -1 - np.arange(STATES), [-1 - STATES])).astype(np.int32)
-        values = np.vstack((emitted[some], moved, begun))
+        values = np.vstack((emitted[some], moved * model.moves, begun))
         yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array(values[:, k].copy()) for k in range(STATES))], ["key", *(f"s{k}" for k in range(STATES))])
 
     return run
@@ -154,10 +190,10 @@ def _seeded(texts: list[np.ndarray], symbols: int) -> Hmm:
     return _model(emitted, 100 * np.eye(STATES), np.bincount(near, minlength=STATES).astype(np.float64))
 
 
-def train(encoded: DataFrame, symbols: int) -> Hmm:
-    """Baum-Welch over all encoded texts that aren't held out."""
+def train(encoded: DataFrame, symbols: int, texts: int) -> Hmm:
+    """Baum-Welch over all encoded texts that aren't held out; `texts` is their number."""
     known = encoded.where("not held_out").select("id", "symbols")
-    seeds = known.orderBy(F.xxhash64("id"), "id").limit(SEED_TEXTS).collect()
+    seeds = first_by_hash(known, "id", SEED_TEXTS, texts).collect()
     model = _seeded([np.frombuffer(r["symbols"], dtype=np.uint16) for r in seeds], symbols)
     names = [f"s{k}" for k in range(STATES)]
     for _ in range(PASSES):
@@ -214,7 +250,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         .mapInArrow(_encoded(words, n), "id long, held_out boolean, symbols binary, rare array<long>, log_counts double")
         .checkpoint()
     )
-    model = train(encoded, len(words) + 2)
+    model = train(encoded, len(words) + 2, ends)
     scored = encoded.select("id", "held_out", "symbols", "log_counts").mapInArrow(_scored(model), "id long, held_out boolean, log_counts double, n_tokens long, hmm_score double")
     count = F.coalesce("n", F.lit(0))
     rare = (

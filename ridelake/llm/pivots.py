@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
 from ridelake.llm.minhash import spanning_links
+from ridelake.llm.samples import first_by_hash
 
 #: The index has as many pivots as the root of the number of vectors, within these limits.
 LEAST_PIVOTS, MOST_PIVOTS = 16, 8192
@@ -89,7 +90,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     total = texts.count()
     wanted = int(min(max(total**0.5, LEAST_PIVOTS), MOST_PIVOTS))
     chosen: dict[int, list[list[float]]] = {}
-    for row in texts.orderBy(F.xxhash64("first"), "first").limit(wanted).select("vector").collect():
+    for row in first_by_hash(texts, "first", wanted, total).select("vector").collect():
         chosen.setdefault(len(row["vector"]), []).append(row["vector"])
     pivots = {size: (x := np.array(some)) / np.linalg.norm(x, axis=1, keepdims=True) for size, some in chosen.items()}
     described = (
