@@ -3,6 +3,7 @@
 A source that shall give more words than it has repeats all of its documents a whole number of
 times. What is left over comes from a sample without replacement: documents are ranked by random
 odds divided by the odds of their inclusion, and taken in this order if they still fit the target.
+The odds differ within a source: they grow with a preference, by default for longer documents.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 #: The ranks of a source are counted in so many steps; only a step with a document that doesn't fit is sorted.
 STEPS = 4096
+LEAST_PREFERENCE = 1e-6
 
 
 def word_count(text: str | Column) -> Column:
@@ -85,6 +87,7 @@ def mix_sources(
     weights: Sequence[float] = (1, 2, 3),
     most: float = 3,
     seed: int = 0,
+    preference: Column | None = None,
 ) -> DataFrame:
     """How often each document goes into a mix whose sources have given weights.
 
@@ -92,12 +95,24 @@ def mix_sources(
     `size` words are taken of it. No source gives more than its target, and what is missing is less
     than any document that could be taken once more: one that is too large for the rest is passed
     over for those ranked after it. A null source is a source of its own. A document without words
-    is taken as often as its source's whole copies. The same rows give the same mix in every run;
+    is taken as often as its source's whole copies. `preference`, a column of `docs`, multiplies the
+    odds that a document is taken once more than the others of its source; by default it is the
+    root of its size. Null, or what isn't above 0, counts as the least preference. The same rows give the same mix in every run;
     repeated ids are sampled together or, at the end of a source's target, apart.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    size = word_count(text_col)
+    liked = F.sqrt(size) if preference is None else preference.cast("double")
+    liked = F.when((liked > LEAST_PREFERENCE) & (liked < float("inf")), liked).otherwise(LEAST_PREFERENCE)
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), size.alias("size"), liked.alias("liked"), F.monotonically_increasing_id().alias("row")
+    ).checkpoint()
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # In whole numbers, so that the order of the rows doesn't change the sum.
+    usual = rows.groupBy(F.col("source").alias("liked_of")).agg((F.sum(F.round(F.log("liked") * 1000).cast("long")) / F.count("*") / 1000).alias("usual"))
     plan = (
-        source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
+        source_targets(sizes, weights, most)
+        .join(usual, F.col("source").eqNullSafe(F.col("liked_of")))
+        .drop("liked_of")
         .withColumn("ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
         .withColumn("whole", F.floor(F.col("ratio") + 1e-9))
         .withColumn("chance", F.greatest(F.col("ratio") - F.col("whole"), F.lit(0.0)))
@@ -106,7 +121,8 @@ def mix_sources(
         .checkpoint()
     )
     draw = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rank = (draw / (1 - draw)) / (F.col("chance") / (1 - F.col("chance")))
+    odds = F.col("chance") / (1 - F.col("chance")) * F.col("liked") / F.exp("usual")
+    rank = (draw / (1 - draw)) / odds
     # Rows that only differ in their number are alike in the result too, so it doesn't depend on the numbering.
     place = F.when((F.col("chance") > 0) & (F.col("size") > 0), F.struct(rank.alias("rank"), "id", "size", "row"))
     placed = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("place", place)
