@@ -28,7 +28,7 @@ CACHED_WORDS = 1 << 19
 AT_ONCE = 4096
 #: Pieces of one length are numbered in groups of about so many.
 GROUP_ROWS = 100_000
-#: Fillings that the search may choose in all its tries.
+#: Fillings that the greedy tries may choose in all, and steps of the search that follows them.
 CHOICES = 20_000
 
 Filling = tuple[int, dict[int, int]]
@@ -143,6 +143,75 @@ def _packed(counts: np.ndarray, size: int, most: float, other: int) -> tuple[int
     return used if not counts.any() else size * most, done
 
 
+def _filled(counts: np.ndarray, total: int, longest: int, chosen: list[int], work: list[int]) -> Iterator[list[int]]:
+    """`chosen` with further lengths, none above `longest`, that add up to `total`.
+
+    A piece that does so alone stands for all sets of smaller ones: these fit wherever it does.
+    """
+    if total == 0 or counts[total] > chosen.count(total):
+        if total <= longest:
+            yield [*chosen, total] if total else chosen
+        return
+    work[0] -= 1
+    there = np.flatnonzero(counts[: min(longest, total) + 1]).astype(np.int32)
+    if len(there) and there[0] * 3 > total:  # two pieces at most
+        there = there[(there * 2 >= total) & (counts[total - there] > 0)]
+    for x in there[::-1]:
+        if work[0] <= 0 or x * int(counts[: x + 1].sum()) < total:
+            return
+        if counts[x] > chosen.count(x):
+            yield from _filled(counts, total - int(x), int(x), [*chosen, int(x)], work)
+
+
+def _dominated(counts: np.ndarray, chosen: list[int], waste: int) -> bool:
+    """Whether a piece left over could take the place of some chosen ones, or a free place, and fill the sequence better."""
+    sums = {0}
+    for x in chosen[1:]:
+        sums |= {x + y for y in sums}
+    left = counts > 0
+    for x, n in Counter(chosen).items():
+        left[x] = counts[x] > n
+    return any(left[x + 1 : x + waste + 1].any() for x in sums)
+
+
+def _choices(counts: np.ndarray, size: int, waste: int, work: list[int]) -> Iterator[tuple[int, Filling]]:
+    """Undominated fillings around the largest piece, those with the least waste first, as often as they can be used and once."""
+    largest = int(np.flatnonzero(counts)[-1])
+    for empty in range(min(waste, size - largest) + 1):
+        for chosen in _filled(counts, size - largest - empty, size, [largest], work):
+            if empty and _dominated(counts, chosen, empty):
+                continue
+            filling = Counter(chosen)
+            times = min(int(counts[x]) // n for x, n in filling.items())
+            times = min(times, waste // empty) if empty else times
+            for some in sorted({times, 1}, reverse=True):
+                yield some * empty, (some, dict(filling))
+
+
+def _within(counts: np.ndarray, size: int, waste: int, work: list[int]) -> list[Filling] | None:
+    """A packing that leaves no more than `waste` places empty, by branching over the fillings of one sequence after the other."""
+    counts, path = counts.copy(), []
+    open_ = [_choices(counts, size, waste, work)]
+    while open_ and work[0] > 0:
+        if step := next(open_[-1], None):
+            path.append(step)
+            waste, (times, filling) = waste - step[0], step[1]
+            for x, n in filling.items():
+                counts[x] -= times * n
+            if not counts.any():
+                return [filling for _, filling in path]
+            work[0] -= 1
+            open_.append(_choices(counts, size, waste, work))
+        else:
+            open_.pop()
+            if path:
+                empty, (times, filling) = path.pop()
+                waste += empty
+                for x, n in filling.items():
+                    counts[x] += times * n
+    return None
+
+
 def _best_fit(counts: np.ndarray, size: int) -> tuple[int, list[Filling]]:
     """Best-fit decreasing over counts: each length goes to the fullest sequences that still have room for it."""
     open_: dict[int, list[Filling]] = {size: [(int(counts.sum()), {})]}
@@ -169,15 +238,18 @@ def _best_fit(counts: np.ndarray, size: int) -> tuple[int, list[Filling]]:
 def fillings_for(lengths: dict[int, int], size: int) -> list[Filling]:
     """Fillings (times, {length: pieces}) that hold `lengths[x]` pieces of each length x in sequences of `size`.
 
-    The best-fit packing is the first incumbent. Bin completion then looks for one with fewer
-    sequences: around the largest piece left it puts the filling with the least waste, gives up
-    as soon as the waste shows that the incumbent stays better, and in later tries takes the
-    next filling at one of the first places. It ends early when no packing can be smaller.
+    The best-fit packing is the first incumbent. Greedy tries then look for one with fewer
+    sequences: around the largest piece left they put the filling with the least waste, give up
+    as soon as the waste shows that the incumbent stays better, and each takes the next filling at
+    one place. Last, bin completion branches over all undominated fillings whose waste still allows
+    a smaller packing. With few pieces it goes through all of them, so the result is the best
+    there is; with many it ends after CHOICES steps. No step is taken once no packing can be smaller.
     """
     counts = np.zeros(size + 1, dtype=np.int64)
     for x, n in lengths.items():
         counts[x] = n
-    least = -(-int((np.arange(size + 1) * counts).sum()) // size)
+    total = int((np.arange(size + 1) * counts).sum())
+    least = -(-total // size)
     used, best = _best_fit(counts, size)
     choices, other = CHOICES, -1
     while used > least and choices > 0 and other < len(best):
@@ -185,6 +257,9 @@ def fillings_for(lengths: dict[int, int], size: int) -> list[Filling]:
         choices, other = choices - len(fillings), other + 1
         if found < used:
             used, best = found, fillings
+    work = [CHOICES]
+    while used > least and (smaller := _within(counts, size, (used - 1) * size - total, work)):
+        used, best = sum(times for times, _ in smaller), smaller
     return best
 
 

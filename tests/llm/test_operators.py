@@ -122,11 +122,46 @@ def test_mix_passes_over_a_document_too_large_for_the_rest(spark):
         assert sum(r["copies"] * r["size"] for r in found) == 5000
 
 
+def test_mix_prefers_documents_by_their_odds(spark):
+    """Of equally long documents, those with nine times the odds are taken more often; odd preferences count as the least."""
+    liked = [1.0, 9.0, None, float("nan"), -1.0]
+    rows = [(k, "w " * 10, "a", liked[k % 5]) for k in range(2000)] + [(k, "w " * 10, "b", 1.0) for k in range(2000, 4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, liked double")
+    taken = Counter(r["doc_id"] % 5 for r in mix_sources(docs, weights=(1, 3), preference=F.col("liked")).where("source = 'a' and copies > 0").collect())
+    assert sum(taken.values()) == 1000
+    assert taken[0] > 390 and taken[1] > 390
+    plain = spark.createDataFrame([r for r in rows if r[0] % 5 < 2], docs.schema)
+    taken = Counter(r["doc_id"] % 5 for r in mix_sources(plain, weights=(1, 3), preference=F.col("liked")).where("source = 'a' and copies > 0").collect())
+    assert sum(taken.values()) == 400 and taken[1] > 2 * taken[0] > 0
+
+
 def test_fillings_reach_the_least_number_of_sequences():
     assert sum(times for times, _ in fillings_for({6: 2, 4: 2, 5: 2, 3: 2, 2: 1}, 10)) == 4
     assert fillings_for({}, 10) == []
 
 
+def test_small_packings_are_the_best_there_are():
+    draw = random.Random(11)
+    for _ in range(150):
+        size = draw.randint(8, 40)
+        pieces = [draw.randint(1 + size // 8, size) for _ in range(draw.randint(1, 9))]
+        best = {0: (0, 0)}  # for each set of pieces: sequences begun, and places taken in the last one
+        for chosen in range(1, 1 << len(pieces)):
+            ways = []
+            for k, x in enumerate(pieces):
+                if chosen >> k & 1:
+                    used, end = best[chosen ^ 1 << k]
+                    ways.append((used, end + x) if used and end + x <= size else (used + 1, x))
+            best[chosen] = min(ways)
+        found = fillings_for(Counter(pieces), size)
+        held = Counter()
+        for times, filling in found:
+            assert sum(x * n for x, n in filling.items()) <= size
+            held.update({x: n * times for x, n in filling.items()})
+        assert held == Counter(pieces)
+        assert sum(times for times, _ in found) == best[(1 << len(pieces)) - 1][0]
+
+
 def test_packing_is_a_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
@@ -216,6 +251,35 @@ def test_forward_recursion_is_the_sum_over_all_paths():
         assert got == pytest.approx(np.log10(total))
 
 
+def test_training_counts_are_those_of_whole_texts(monkeypatch):
+    """Texts cut into short sequences give the expected counts that a sum over all paths of the whole text gives."""
+    import pyarrow as pa
+
+    draw = np.random.default_rng(7)
+    monkeypatch.setattr(hmm, "STATES", 2)
+    monkeypatch.setattr(hmm, "SEQUENCE", 3)
+    shares = lambda *shape: (x := draw.random(shape)) / x.sum(axis=-1, keepdims=True)
+    model = hmm.Hmm(shares(2), shares(2, 2), shares(2, 4).T)
+    texts = [draw.integers(0, 4, n).astype(np.uint16) for n in (1, 3, 4, 6, 11, 8, 2)]
+    want = np.zeros((4 + 2 + 1, 2))
+    for own in texts:
+        counts, total = np.zeros_like(want), 0.0
+        for path in itertools.product(range(2), repeat=len(own)):
+            chance = model.start[path[0]] * np.prod([model.moves[a, b] for a, b in itertools.pairwise(path)])
+            chance *= np.prod([model.emits[x, state] for x, state in zip(own, path, strict=True)])
+            total += chance
+            counts[-3, path[0]] += chance
+            for x, state in zip(own, path, strict=True):
+                counts[x, state] += chance
+            for a, b in itertools.pairwise(path):
+                counts[-1 - a, b] += chance
+        want += counts / total
+    (found,) = hmm._expected(model)(iter([pa.RecordBatch.from_pydict({"symbols": [x.tobytes() for x in texts]})]))
+    got = np.zeros_like(want)
+    got[found["key"].to_numpy()] = np.stack([found["s0"].to_numpy(), found["s1"].to_numpy()], axis=1)
+    assert got == pytest.approx(want)
+
+
 def test_language_model_scores(docs, empty):
     found = _by_id(hmm.score_texts(docs, F.col("doc_id") % 10 == 0))
     tokens = {k: [*(text or "").lower().split(), None] for k, text in enumerate(_texts())}
