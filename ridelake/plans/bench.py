@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,17 +51,28 @@ def od_distinct(trips: DataFrame) -> DataFrame:
 OD_RSD = 0.01
 
 
-def approx_duration_quantiles(trips: DataFrame) -> DataFrame:
-    """Per service quantiles from a histogram of whole seconds: a group has a bounded
-    number of counts, however many trips it has, and small groups stay exact."""
-    second = (F.rint(F.col("duration_min") * 60) / 60).alias("value")
-    counts = trips.groupBy("service", second).agg(F.count("*").alias("n"))
-    q = F.percentile(F.col("value"), QUANTILES, F.col("n"))
-    return counts.groupBy("service").agg(q.alias("q")).select(
+def duration_counts(trips: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Trips per service and duration in whole seconds; these are fewer than 21,600, however many trips there are.
+
+    Counts of parts of the trips add up to those of all, so each load can keep its own.
+    """
+    second = F.rint(F.col("duration_min") * 60).cast("int").alias("second")
+    return trips.groupBy(*further, "service", second).agg(F.count("*").alias("trips"))
+
+
+def quantiles_of_counts(counts: DataFrame) -> DataFrame:
+    """Quantiles of duration per service from `duration_counts`, which may hold a duration more than once."""
+    q = F.percentile(F.col("second") / 60, QUANTILES, F.col("trips"))
+    return counts.groupBy("service", "second").agg(F.sum("trips").alias("trips")).groupBy("service").agg(q.alias("q")).select(
         "service", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
 
 
+def approx_duration_quantiles(trips: DataFrame) -> DataFrame:
+    """Quantiles of duration per service from counts of whole seconds: small groups stay exact."""
+    return quantiles_of_counts(duration_counts(trips))
+
+
 def approx_od_distinct(trips: DataFrame, rsd: float = OD_RSD) -> DataFrame:
     """HyperLogLog++ count of distinct (pickup, dropoff) pairs."""
     return trips.agg(F.approx_count_distinct(F.struct("pu_location_id", "do_location_id"), rsd).cast("bigint").alias("n"))

@@ -5,6 +5,7 @@ Layout below ``root``::
     rows/job=J/kept=true/service=S/source_month=M/load_id=L/  kept rows of one loaded unit
     rows/job=J/kept=false/...                     dropped rows and their rule
     cells/job=J/                                  trips of each load summed up by zone, day and band
+    durations/job=J/                              trips of each load counted by duration
     zones/load_id=L/                              one version of the dimension
     zones_log/                                    one row per zones version
     manifest/commit=N/                            one row per unit load of a commit
@@ -36,6 +37,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from ridelake.operators.cleaning import reject_rule
 from ridelake.operators.zones import zones_from_lookup
+from ridelake.plans.bench import duration_counts, quantiles_of_counts
 from ridelake.plans.evidence import EvidenceInputs, evidence_cells
 from ridelake.schema import MANIFEST, TRIP_COLUMNS, TRIPS, ZONES, CleaningRules
 from ridelake.sources.tables import parquet_if_any
@@ -47,6 +49,7 @@ _STORED = StructType(list(TRIPS.fields) + [StructField("load_id", StringType(),
 _QUARANTINE = StructType(list(TRIPS.fields) + [StructField("rule", StringType(), True), StructField("load_id", StringType(), False)])
 _MOVES = "load_id string, service string, month date, delivery_id bigint, to_job string, sequence bigint"
 _CELLS = "load_id string, service string, month date, zone_id smallint, day date, band int, trips bigint, passenger_payments double, wait_sum double, wait_count bigint"
+_DURATIONS = "load_id string, service string, second int, trips bigint"
 _ZONES_LOG = StructType([StructField("load_id", StringType(), False), StructField("loaded_at", TimestampType(), False)])
 
 
@@ -195,6 +198,13 @@ class TripStore:
         sums = [F.sum(x).alias(x) for x in ("trips", "passenger_payments", "wait_sum", "wait_count")]
         return EvidenceInputs(cells.join(manifest.select("load_id"), "load_id", "left_semi").groupBy(*keys).agg(*sums), self.zones(), manifest)
 
+    def duration_quantiles(self) -> DataFrame:
+        """Median, 90th and 99th percentile of trip duration per service, from the counts written with each load: no trip is read."""
+        counts = self._read(_DURATIONS, f"{self.root}/durations")
+        if counts is None:
+            counts = self.spark.createDataFrame([], _DURATIONS)
+        return quantiles_of_counts(counts.join(self.manifest().select("load_id"), "load_id", "left_semi"))
+
     # ------------------------------------------------------------ writes
 
     def claim_landing(self, landing: Landing, lease: float) -> bool:
@@ -239,6 +249,7 @@ class TripStore:
         counts = {(r["load_id"], r["kept"]): r["count"] for r in written.groupBy("load_id", "kept").count().collect()} if written else {}
         if any(kept for _, kept in counts):
             evidence_cells(written.where("kept"), further=("load_id",)).coalesce(1).write.parquet(f"{self.root}/cells/job={job}")
+            duration_counts(written.where("kept"), further=("load_id",)).coalesce(1).write.parquet(f"{self.root}/durations/job={job}")
         seconds, now, all_rows = time.perf_counter() - started, dt.datetime.now(), sum(counts.values())
         records = []
         for x in landings:

@@ -10,6 +10,7 @@ from ridelake.functions import pct, round_half_away
 from ridelake.plans import evidence as E
 from ridelake.plans import trips as T
 from ridelake.plans.audit import load_audit
+from ridelake.plans.bench import duration_quantiles
 from ridelake.schema import MANIFEST_COLUMNS, EvidenceParams
 from ridelake.sources.landings import current_landings
 from ridelake.store.ingest import IngestStopped, arrival_order, ingest_months, landing_rows
@@ -244,3 +245,17 @@ def test_evidence_from_summaries_equals_evidence_from_trips(spark, sf001):
     from_trips = E.EvidenceInputs.build(store.trips(), store.zones(), store.manifest())
     for section in (E.zone_band_evidence, E.monthly, E.coverage, E.candidates, E.latest_month_kpis):
         assert_same_rows(rows_of_spark(section(inputs, params)), rows_of_spark(section(from_trips, params)), tol=1e-6)
+
+
+def test_duration_quantiles_follow_the_loads_that_count(spark, sf001):
+    data = jobs.landed(spark, sf001)
+    store = _store(spark, "t-durations")
+    assert store.duration_quantiles().count() == 0
+    ingest_months(store, data).collect()
+    assert_same_rows(rows_of_spark(store.duration_quantiles()), rows_of_spark(duration_quantiles(store.trips())), tol=1e-6)
+    assert not any("/rows/" in x for x in store.duration_quantiles().inputFiles())
+    # All green units but one become empty: the counts of their earlier loads no longer matter.
+    green = {(x.file_month, x.chunk): x for x in arrival_order(data.landed_files) if x.service == "green"}
+    for x in list(green.values())[1:]:
+        store.replace_unit(x, landing_rows(data, x).limit(0))
+    assert_same_rows(rows_of_spark(store.duration_quantiles()), rows_of_spark(duration_quantiles(store.trips())), tol=1e-6)
