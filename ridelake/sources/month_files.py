@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,9 @@ from ridelake.sources.tables import RAW_TABLE_OF_SERVICE, LandedData
 
 log = logging.getLogger(__name__)
 
+#: Files whose schemas are read side by side.
+_AT_ONCE = 16
+
 _DELIVERY = r"/(\d+)\.parquet(?:/[^/]*)?$"
 
 
@@ -34,6 +38,14 @@ def _fields(schema: StructType) -> dict[str, DataType]:
     return {f.name.lower(): f.dataType for f in schema.fields if f.name.lower() != "delivery_id"}
 
 
+def _schema_or_error(spark: SparkSession, path: str) -> StructType | str:
+    try:
+        return spark.read.parquet(path).schema
+    except (PySparkException, Py4JJavaError) as e:
+        log.warning("%s cannot be read", path)
+        return str(getattr(e, "java_exception", e)).splitlines()[0]
+
+
 def import_month_folder(spark: SparkSession, folder: str, landed_files: DataFrame, out: str) -> tuple[LandedData, DataFrame]:
     """Write ``{out}/{raw table}`` for each service from the month files in ``folder``.
 
@@ -49,17 +61,16 @@ def import_month_folder(spark: SparkSession, folder: str, landed_files: DataFram
         .select("path", F.regexp_extract("path", _DELIVERY, 1).try_cast("bigint").alias("delivery_id"))
         .join(landed_files.select("delivery_id", "service"), "delivery_id", "left").orderBy("path").collect()
     )
+    with ThreadPoolExecutor(_AT_ONCE) as pool:
+        schemas = list(pool.map(lambda r: _schema_or_error(spark, r["path"]), listed))
     layouts, report = defaultdict(list), []
-    for path, delivery, service in ((r["path"], r["delivery_id"], r["service"]) for r in listed):
+    for (path, delivery, service), schema in zip(((r["path"], r["delivery_id"], r["service"]) for r in listed), schemas, strict=True):
         status, error = "unknown", None
-        try:
-            schema = spark.read.parquet(path).schema
-            if service in RAW_TABLE_OF_SERVICE:
-                layouts[service, schema].append(path)
-                status = "imported"
-        except (PySparkException, Py4JJavaError) as e:
-            log.warning("%s cannot be read", path)
-            status, error = "unreadable", str(getattr(e, "java_exception", e)).splitlines()[0]
+        if isinstance(schema, str):
+            status, error = "unreadable", schema
+        elif service in RAW_TABLE_OF_SERVICE:
+            layouts[service, schema].append(path)
+            status = "imported"
         report.append((path, delivery, status, error))
 
     raw = {}
