@@ -259,3 +259,13 @@ def test_duration_quantiles_follow_the_loads_that_count(spark, sf001):
     for x in list(green.values())[1:]:
         store.replace_unit(x, landing_rows(data, x).limit(0))
     assert_same_rows(rows_of_spark(store.duration_quantiles()), rows_of_spark(duration_quantiles(store.trips())), tol=1e-6)
+
+
+def test_landings_committed_one_by_one_are_written_together(spark, sf001, monkeypatch):
+    data = jobs.landed(spark, sf001)
+    store, writes, seen = _store(spark, "t-singly"), [], []
+    write = store._write_rows
+    monkeypatch.setattr(store, "_write_rows", lambda *a: (writes.append(1), write(*a)))
+    ingest_months(store, data, before_commit=lambda x: seen.append(store.manifest_log().count())).collect()
+    assert len(writes) == 1
+    assert seen == list(range(len(seen))) and len(seen) == store.manifest_log().count() > 1
