@@ -13,7 +13,9 @@ from ridelake.plans.audit import load_audit
 from ridelake.plans.bench import duration_quantiles
 from ridelake.schema import MANIFEST_COLUMNS, EvidenceParams
 from ridelake.sources.landings import current_landings
-from ridelake.store.ingest import IngestStopped, arrival_order, ingest_months, landing_rows
+from ridelake.sources.tables import LandedData
+from ridelake.store import ingest
+from ridelake.store.ingest import IngestStopped, arrival_order, import_together, ingest_months, landing_rows
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -269,3 +271,13 @@ def test_landings_committed_one_by_one_are_written_together(spark, sf001, monkey
     ingest_months(store, data, before_commit=lambda x: seen.append(store.manifest_log().count())).collect()
     assert len(writes) == 1
     assert seen == list(range(len(seen))) and len(seen) == store.manifest_log().count() > 1
+
+
+def test_import_jobs_take_more_landings_at_once_when_there_are_more(spark, monkeypatch):
+    rows = spark.range(100).selectExpr("id AS delivery_id", "'green' AS service", "date'2025-01-01' AS file_month", "int(id) AS chunk", "'f' AS file_name", "1L AS file_bytes", "timestamp_ntz'2025-02-01 00:00:00' AS landed_at")
+    loads = []
+    monkeypatch.setattr(ingest, "_load", lambda store, data, landings, *how: loads.append([x.delivery_id for x in landings]))
+    monkeypatch.setattr(ingest, "_load_zones", lambda *_: None)
+    import_together(_store(spark, "t-share"), LandedData(rows, {}, lambda: None))
+    assert sorted(x for load in loads for x in load) == list(range(100))
+    assert len(loads) <= 12
