@@ -281,3 +281,15 @@ def test_import_jobs_take_more_landings_at_once_when_there_are_more(spark, monke
     import_together(_store(spark, "t-share"), LandedData(rows, {}, lambda: None))
     assert sorted(x for load in loads for x in load) == list(range(100))
     assert len(loads) <= 12
+
+
+def test_summaries_of_a_load_are_written_by_several_tasks(spark, sf001):
+    store, merge = _store(spark, "t-summaries"), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        ingest_months(store, jobs.landed(spark, sf001)).collect()
+    finally:
+        spark.conf.set(merge, before)
+    for summary in ("cells", "durations"):
+        assert len(spark.read.parquet(f"{store.root}/{summary}").inputFiles()) > 1
