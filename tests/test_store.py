@@ -14,7 +14,7 @@ from ridelake.plans.bench import duration_quantiles
 from ridelake.schema import MANIFEST_COLUMNS, EvidenceParams
 from ridelake.sources.landings import current_landings
 from ridelake.sources.tables import LandedData
-from ridelake.store import ingest
+from ridelake.store import ingest, tripstore
 from ridelake.store.ingest import IngestStopped, arrival_order, import_together, ingest_months, landing_rows
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -293,3 +293,24 @@ def test_summaries_of_a_load_are_written_by_several_tasks(spark, sf001):
         spark.conf.set(merge, before)
     for summary in ("cells", "durations"):
         assert len(spark.read.parquet(f"{store.root}/{summary}").inputFiles()) > 1
+
+
+def test_a_large_folder_is_written_by_several_tasks_though_one_reads_it(spark, sf001, monkeypatch):
+    data, store, merge = jobs.landed(spark, sf001), _store(spark, "t-large"), "spark.sql.adaptive.coalescePartitions.enabled"
+    first = replace(next(x for x in arrival_order(data.landed_files) if x.service == "fhvhv"), file_bytes=300 << 20)
+    second = replace(first, chunk=first.chunk + 1, delivery_id=first.delivery_id + 1000, file_bytes=None)
+    rows = landing_rows(data, first).coalesce(1)
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        store.replace_unit(first, rows)
+        assert len(store.trips().inputFiles()) > 1
+        store.replace_unit(second, rows.withColumn("delivery_id", F.lit(second.delivery_id)))
+        trips = rows_of_spark(store.trips())
+        monkeypatch.setattr(tripstore, "PIECE_ROWS", len(trips) // 8)
+        store.compact()
+    finally:
+        spark.conf.set(merge, before)
+    files = store.trips().inputFiles()
+    assert len({x.rsplit("/", 1)[0] for x in files}) == 1 < len(files)
+    assert_same_rows(rows_of_spark(store.trips()), trips)
