parallel_imports: a load reads only its part of the raw tables

Symptom: each load of an import read all raw rows of up to three services, though it wanted a few landings, so every raw row was read about five times.
Evidence: on 0.12 GB of raw tables the scans of parallel_imports returned 24.9 million rows for 3.1 million raw rows; each load also went through the landing log five times.
Fix: a load looks up its landings once and scans the raw tables from its first to its last delivery, which skips other Parquet files and row groups. Import jobs claim neighbouring landings, and the list of loads is broadcast, so rows are never shuffled to find their load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1406 -> 988 s, shuffle 2.76 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 1.52 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 218 -> 302 MB; at 6 GB of input CPU 4590 -> 2784 s, shuffle 14.38 -> 13.82 GB, spill 0.00 -> 0.00 GB, read 56.24 -> 9.05 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 1273 -> 816 s, shuffle 2.73 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 1.51 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 218 -> 302 MB.

@@ -261,8 +261,9 @@ class TripStore:
             return []
         started, job = time.perf_counter(), uuid.uuid4().hex
         ids = {int(x.delivery_id): f"{job}-{k}" for k, x in enumerate(landings)}
-        sizes = [(int(x.delivery_id), ids[int(x.delivery_id)], 1 + (x.file_bytes or 0) // PIECE_BYTES) for x in landings]
-        loads = self.spark.createDataFrame(sizes, "__did bigint, load_id string, pieces bigint")
+        sizes = [{"__did": int(x.delivery_id), "load_id": ids[int(x.delivery_id)], "pieces": 1 + (x.file_bytes or 0) // PIECE_BYTES} for x in landings]
+        # One row for each landing. Without the hint Spark may shuffle all rows for this join.
+        loads = F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(sizes)))
         tagged = rows.join(loads, rows["delivery_id"] == loads["__did"]).drop("__did").withColumn("rule", reject_rule(rules))
         self._write_rows(tagged.withColumn("kept", F.isnull("rule")), job)
         own = StructType([*_STORED.fields, StructField("kept", BooleanType())])

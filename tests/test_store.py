@@ -283,6 +283,43 @@ def test_import_jobs_take_more_landings_at_once_when_there_are_more(spark, monke
     assert len(loads) <= 12
 
 
+def test_a_load_reads_only_the_deliveries_around_its_own(spark, tmp_path):
+    """Made-up landings, one of them listed twice and one id used by two services; raw rows of no known delivery."""
+    log = spark.range(1, 10).selectExpr("id AS delivery_id", "IF(id < 9, 'green', 'other') AS service", "date'2025-01-01' AS file_month")
+    log = log.union(log.where("delivery_id = 5")).union(log.where("delivery_id = 6").withColumn("service", F.lit("yellow")))
+    made = spark.range(40).selectExpr("nullif(id % 11, 0) AS delivery_id", "int(id) AS PULocationID")
+    raw = {}
+    for service in ("green", "yellow", "fhvhv"):
+        made.write.parquet(f"{tmp_path}/{service}")
+        raw[service] = spark.read.parquet(f"{tmp_path}/{service}")
+    data = LandedData(log, raw, lambda: None)
+    landings = [tripstore.Landing(x, service, None, 0) for x, service in ((4, "green"), (6, "yellow"), (5, "green"))]
+    rows = ingest._rows_to_load(_store(spark, "t-near"), data, landings)
+    want = T.normalised_rows(data, log.where("delivery_id IN (4, 5, 6)"), ("green", "yellow"))
+    assert_same_rows(rows_of_spark(rows), rows_of_spark(want))
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    for first, last in ((4, 6), (6, 6)):
+        assert f"GreaterThanOrEqual(delivery_id,{first}), LessThanOrEqual(delivery_id,{last})" in plan
+
+
+def test_rows_find_their_load_without_a_shuffle(spark, sf001, monkeypatch):
+    store, written = _store(spark, "t-join"), []
+    monkeypatch.setattr(store, "_write_rows", lambda rows, job: written.append(rows))
+    ingest_months(store, jobs.landed(spark, sf001))
+    assert "SortMergeJoin" not in written[0]._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_import_jobs_take_neighbouring_landings(spark, monkeypatch):
+    """Made-up landings of three services that arrived in turn, the last delivery first."""
+    rows = spark.range(60).selectExpr("id AS delivery_id", "element_at(array('green', 'yellow', 'fhvhv'), int(id % 3) + 1) AS service", "date'2025-01-01' AS file_month", "int(id) AS chunk", "'f' AS file_name", "1L AS file_bytes", "timestamp_ntz'2025-02-01 00:00:00' - make_interval(0, 0, 0, int(id)) AS landed_at")
+    loads = []
+    monkeypatch.setattr(ingest, "_load", lambda store, data, landings, *how: loads.append([(x.service, x.delivery_id) for x in landings]))
+    monkeypatch.setattr(ingest, "_load_zones", lambda *_: None)
+    import_together(_store(spark, "t-neighbours"), LandedData(rows, {}, lambda: None))
+    taken = [x for load in loads for x in load]
+    assert len(taken) == 60 and taken == sorted(taken)
+
+
 def test_summaries_of_a_load_are_written_by_several_tasks(spark, sf001):
     store, merge = _store(spark, "t-summaries"), "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(merge)
