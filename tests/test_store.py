@@ -309,6 +309,22 @@ def test_rows_find_their_load_without_a_shuffle(spark, sf001, monkeypatch):
     assert "SortMergeJoin" not in written[0]._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_kept_rows_are_not_read_again_to_count_them(spark, sf001, monkeypatch):
+    """A landing with all its rows, without those that cleaning drops, and with only such rows, made up for the test."""
+    data, store, read = jobs.landed(spark, sf001), _store(spark, "t-counts"), []
+    landing = next(x for x in arrival_order(data.landed_files) if x.service == "green")
+    rows = landing_rows(data, landing)
+    total, good = rows.count(), T.clean(rows).count()
+    kind = type(rows)
+    collect = kind.collect
+    for some, want in ((rows, (total, good)), (T.clean(rows), (good, good)), (rows.withColumn("pu_location_id", F.lit(0).cast("smallint")), (total, 0))):
+        with monkeypatch.context() as m:
+            m.setattr(kind, "collect", lambda self: (read.extend(self.inputFiles()), collect(self))[1])
+            record = store.replace_units([landing], some)[0]
+        assert (record["raw_rows"], record["loaded_rows"]) == want
+    assert read and not any("/kept=true/" in x for x in read)
+
+
 def test_import_jobs_take_neighbouring_landings(spark, monkeypatch):
     """Made-up landings of three services that arrived in turn, the last delivery first."""
     rows = spark.range(60).selectExpr("id AS delivery_id", "element_at(array('green', 'yellow', 'fhvhv'), int(id % 3) + 1) AS service", "date'2025-01-01' AS file_month", "int(id) AS chunk", "'f' AS file_name", "1L AS file_bytes", "timestamp_ntz'2025-02-01 00:00:00' - make_interval(0, 0, 0, int(id)) AS landed_at")
